@@ -9,7 +9,7 @@ The same transforms serve the batch jobs here and the streaming jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import wall_clock_millis
@@ -22,12 +22,15 @@ LATE_AFTER_MS = 600_000
 
 
 def access_messages(messages: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
-    return messages.where(F.col("topic") == topic).dropDuplicates(["partition", "offset"])
+    """Messages of ``topic``, one per ``(partition, offset)``.
 
+    Repeats of a message are exact copies, so a hash-based distinct over the
+    envelope removes them without sorting.
+    """
+    return messages.where(F.col("topic") == topic).distinct()
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Envelope columns plus the decoded fields and ``accepted``."""
-    obj = F.col("_obj")
+
+def _decoded_struct(obj: Column) -> Column:
     time, time_ok = text_field(obj, "time")
     lon, lon_ok = double_field(obj, "longitude")
     lat, lat_ok = double_field(obj, "latitude")
@@ -35,11 +38,21 @@ def decode(messages: DataFrame) -> DataFrame:
     page, page_ok = text_field(obj, "page")
     etype, etype_ok = int_field(obj, "evnet_type")
     ok = obj.isNotNull() & time_ok & lon_ok & lat_ok & openid_ok & page_ok & etype_ok
-    return (messages.withColumn("_obj", parse_object(F.col("value")))
-            .select("*", time.alias("time"), lon.alias("longitude"), lat.alias("latitude"),
-                    openid.alias("openid"), page.alias("page"), etype.alias("evnet_type"),
+    return F.struct(time.alias("time"), lon.alias("longitude"), lat.alias("latitude"), openid.alias("openid"),
+                    page.alias("page"), etype.alias("evnet_type"),
                     F.coalesce(ok, F.lit(False)).alias("accepted"))
-            .drop("_obj"))
+
+
+def decode(messages: DataFrame) -> DataFrame:
+    """Envelope columns plus the decoded fields and ``accepted``.
+
+    The JSON is parsed once per message into a column produced by ``inline``;
+    field extraction and later filters on ``accepted`` read that column, and a
+    filter cannot be pushed beneath the generator to re-inline the parsing.
+    """
+    cols = messages.columns
+    parsed = messages.select(*cols, F.inline(F.array(F.struct(parse_object(F.col("value")).alias("_obj")))))
+    return parsed.select(*cols, _decoded_struct(F.col("_obj")).alias("_d")).select(*cols, "_d.*")
 
 
 def records(decoded: DataFrame) -> DataFrame:

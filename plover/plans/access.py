@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import wall_clock_millis
 from plover.functions.json_fields import double_field, int_field, parse_object, text_field
+from plover.session import scratch_path
+from plover.sources.messages import publish
 from plover.sources.tables import read_table
 
 ACCESS_TOPIC = "access"
@@ -127,8 +129,15 @@ def access_reject_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     return rejects(_decoded(spark, base))
 
 
-def access_event_publish_job(spark: SparkSession, base: str) -> DataFrame:
-    return encode(records(_decoded(spark, base)))
+def access_event_publish_job(spark: SparkSession, base: str, bootstrap_servers: str | None = None) -> DataFrame:
+    """Encode every accepted record and publish it; offline, to a Parquet folder that is read back."""
+    encoded = encode(records(_decoded(spark, base)))
+    if bootstrap_servers:
+        publish(encoded, bootstrap_servers=bootstrap_servers)
+        return encoded
+    path = scratch_path(spark, "published_access")
+    publish(encoded, path=path)
+    return spark.read.parquet(path)
 
 
 def access_page_counts_job(spark: SparkSession, base: str) -> DataFrame:

@@ -73,14 +73,29 @@ def inbox(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH,
     return top.join(edges, cond).select(*cols)
 
 
-def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
-    """Every reader's home page: pointers resolved to content, by author then newest first."""
-    pointers = inbox(store, edges, depth, with_content=True)
+def resolve_pointers(pointers: DataFrame, store: DataFrame) -> DataFrame:
+    """Inbox pointers joined to the stored posts; a pointer whose post is missing gives no row."""
+    return pointers.join(store.select("post_key", "content"), "post_key").select(
+        "reader", "author", "post_key", "ts_ms", "content")
+
+
+def number_pages(resolved: DataFrame) -> DataFrame:
+    """Number each reader's rows by author, then newest first."""
     order = Window.partitionBy("reader").orderBy(F.col("author").asc(), F.col("ts_ms").desc())
-    return pointers.select("reader", F.row_number().over(order).alias("pos"),
+    return resolved.select("reader", F.row_number().over(order).alias("pos"),
                            "author", "post_key", "ts_ms", "content")
 
 
+def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
+    """Every reader's home page: pointers resolved to content, by author then newest first.
+
+    The content travels with each author's newest posts through the fan-out join, so
+    freshly computed pointers need no second lookup; stored pointers go through
+    ``resolve_pointers``.
+    """
+    return number_pages(inbox(store, edges, depth, with_content=True))
+
+
 def backfill_stamps(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
     """Versions a backfill would give a new follow's earlier posts.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import composite_key
 from plover.operators.ordered import top_k_per_group
-from plover.plans.feed import INBOX_DEPTH, follow_edges, inbox, post_store
+from plover.plans.feed import INBOX_DEPTH, follow_edges, inbox, number_pages, post_store, resolve_pointers
 from plover.session import scratch_path
 from plover.sources.tables import read_table
 from plover.streaming.sources import table_stream
@@ -63,6 +63,11 @@ def current_inbox(spark: SparkSession, root: str, depth: int = INBOX_DEPTH) -> D
     return top_k_per_group(pointers, ["reader", "author"], [F.col("ts_ms").desc()], depth)
 
 
+def current_timeline(spark: SparkSession, root: str, depth: int = INBOX_DEPTH) -> DataFrame:
+    """Every reader's home page from the stored inbox and content store."""
+    return number_pages(resolve_pointers(current_inbox(spark, root, depth), current_store(spark, root)))
+
+
 def feed_publish_stream_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
     """Stream the posts table through the publisher to completion and return the current inbox."""
     root = scratch_path(spark, "feed_stream")
@@ -72,4 +77,5 @@ def feed_publish_stream_job(spark: SparkSession, base: str, depth: int = INBOX_D
     return current_inbox(spark, f"{root}/out", depth)
 
 
-__all__ = ["post_store", "start_feed_publish", "current_store", "current_inbox", "feed_publish_stream_job"]
+__all__ = ["post_store", "start_feed_publish", "current_store", "current_inbox", "current_timeline",
+           "feed_publish_stream_job"]

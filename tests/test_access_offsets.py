@@ -85,3 +85,9 @@ def test_starting_offsets_spec():
     spec = json.loads(offsets.starting_offsets([{"topic": "a", "partition_id": 0, "until_offset": 7}],
                                                ["a"], {"a": [0, 1]}))
     assert spec == {"a": {"0": 7, "1": -1}}
+
+
+def test_publish_offline_writes_parquet(spark, sf0001):
+    out = access.access_event_publish_job(spark, sf0001)
+    assert out.columns == ["partition", "offset", "topic", "key", "value"]
+    assert out.count() == _records_job(spark, sf0001).count()

@@ -66,3 +66,25 @@ def test_user_posts_exact_and_substring(spark):
     store = feed.post_store(posts)
     assert [r.post_key for r in feed.user_posts(store, ["1001"]).collect()] == ["1001_5"]
     assert sorted(r.post_key for r in feed.user_posts_substring(store, "1001").collect()) == ["1001_5", "21001_5"]
+
+
+def test_dangling_pointer_gives_no_row(spark):
+    pointers = spark.createDataFrame([("A", "B", "B_1", 1), ("A", "B", "B_9", 9)],
+                                     "reader string, author string, post_key string, ts_ms bigint")
+    store = feed.post_store(_posts(spark, [(1, "B", 1, "p1")]))
+    got = [tuple(r) for r in feed.resolve_pointers(pointers, store).collect()]
+    assert got == [("A", "B", "B_1", 1, "p1")]
+
+
+def test_stream_timeline_matches_batch_timeline(spark, sf0001, tmp_path):
+    from plover.streaming import feed_stream
+    from plover.streaming.sources import file_stream
+    from tests.oracle import rows_of
+    posts = spark.read.parquet(f"{sf0001}/posts.parquet")
+    edges = feed.follow_edges(spark.read.parquet(f"{sf0001}/follow_requests.parquet"))
+    incoming = str(tmp_path / "in")
+    posts.write.parquet(incoming)
+    root = str(tmp_path / "out")
+    feed_stream.start_feed_publish(file_stream(spark, incoming, posts.schema), edges, root,
+                                   str(tmp_path / "ckpt")).awaitTermination()
+    assert rows_of(feed_stream.current_timeline(spark, root)) == rows_of(feed.timeline(feed.post_store(posts), edges))

@@ -20,20 +20,45 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return out if rank_col else out.drop(name)
 
 
+BUCKET_MS = 3_600_000
+
+
 def count_earlier(events: DataFrame, probes: DataFrame, group: list[str], event_time: str,
-                  probe_time: str, out: str = "earlier") -> DataFrame:
+                  probe_time: str, out: str = "earlier", bucket_ms: int = BUCKET_MS) -> DataFrame:
     """For each probe row, the number of events of its group strictly before its time.
 
-    Events and probes are interleaved in one time-ordered pass per group (an as-of
-    count), instead of joining every probe to every event of its group.
+    An as-of count, without pairing every probe with every event of its group. Time is
+    cut into buckets of ``bucket_ms``: events in earlier buckets come from a running
+    sum over per-bucket counts (one row per group and bucket), and events earlier in
+    the probe's own bucket from a window over that bucket alone. No task ever holds a
+    whole group, so a group with a large share of all events is spread over its buckets.
     """
     probe_cols = probes.columns
-    ev = events.select(*group, F.col(event_time).alias("_t"), F.lit(1).alias("_is_event"),
-                       *[F.lit(None).cast(probes.schema[c].dataType).alias(c)
-                         for c in probe_cols if c not in group])
-    pr = probes.select(*group, F.col(probe_time).alias("_t"), F.lit(0).alias("_is_event"),
-                       *[F.col(c) for c in probe_cols if c not in group])
-    w = (Window.partitionBy(*group).orderBy("_t", "_is_event")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = ev.unionByName(pr).withColumn(out, F.sum("_is_event").over(w).cast("bigint"))
-    return both.where(F.col("_is_event") == 0).select(*probe_cols, out)
+    width = F.lit(bucket_ms)
+    ev = events.select(*group, F.col(event_time).alias("_t"), F.floor(F.col(event_time) / width).alias("_b"))
+    pr = probes.select("*", F.col(probe_time).alias("_t"), F.floor(F.col(probe_time) / width).alias("_b"))
+
+    per_bucket = (ev.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+                  .unionByName(pr.select(*group, "_b").distinct().withColumn("_n", F.lit(0).cast("bigint")))
+                  .groupBy(*group, "_b").agg(F.sum("_n").alias("_n")))
+    running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*group, "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
+
+    fill = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols if c not in group]
+    both = (ev.select(*group, "_t", "_b", F.lit(1).alias("_is_event"), *fill)
+            .unionByName(pr.select(*group, "_t", "_b", F.lit(0).alias("_is_event"),
+                                   *[F.col(c) for c in probe_cols if c not in group])))
+    inside = (Window.partitionBy(*group, "_b").orderBy("_t", "_is_event")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = (both.withColumn("_inside", F.sum("_is_event").over(inside))
+             .where(F.col("_is_event") == 0))
+    return (local.join(before, [*group, "_b"])
+            .select(*probe_cols, (F.col("_before") + F.col("_inside")).cast("bigint").alias(out)))
+
+
+def rank_in_time(rows: DataFrame, group: list[str], time: str, out: str = "idx",
+                 bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """1-based position of each row in its group's time order (times unique within a group)."""
+    counted = count_earlier(rows.select(*group, time), rows, group, time, time, out="_earlier",
+                            bucket_ms=bucket_ms)
+    return counted.withColumn(out, F.col("_earlier") + 1).drop("_earlier")

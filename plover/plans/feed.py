@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import composite_key, utc_day_of_millis
-from plover.operators.ordered import count_earlier, top_k_per_group
+from plover.operators.ordered import count_earlier, rank_in_time, top_k_per_group
 from plover.session import scratch_path
 from plover.sources.tables import read_table
 
@@ -103,10 +103,11 @@ def backfill_stamps(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH
     ``since_ms + 1`` and so on; the ``depth`` highest stamps survive. Within one author
     keys order like times (same prefix, fixed-width epoch milliseconds), so the k-th
     earlier post is the author's k-th post in time: each edge gets its count of
-    earlier posts from an as-of count, and is joined to just the last ``depth`` of them.
+    earlier posts from an as-of count, and is joined to just the last ``depth`` of them
+    by the posts' positions in time. Both counts are bucketed in time, so a prolific
+    author is never handled by a single task.
     """
-    numbered = store.withColumn(
-        "idx", F.row_number().over(Window.partitionBy("author").orderBy("post_key")).cast("bigint"))
+    numbered = rank_in_time(store.select("author", "ts_ms", "post_key"), ["author"], "ts_ms")
     probes = edges.select(F.col("followee").alias("author"), F.col("follower").alias("reader"),
                           "since_ms")
     counted = count_earlier(store.select("author", "ts_ms"), probes, ["author"], "ts_ms",
@@ -160,11 +161,11 @@ def posts_per_author_day(store: DataFrame) -> DataFrame:
 
 def key_collisions(posts: DataFrame) -> DataFrame:
     """Posts whose key was overwritten by a later request for the same author and millisecond."""
-    keyed = (posts.dropDuplicates(["post_seq"])
-             .select("post_seq", composite_key(F.col("uid"), F.col("ts_ms")).alias("post_key"), "content"))
-    w = Window.partitionBy("post_key")
-    return (keyed.withColumn("winner_seq", F.max("post_seq").over(w))
-            .where(F.col("post_seq") != F.col("winner_seq")))
+    keyed = (posts.select("post_seq", composite_key(F.col("uid"), F.col("ts_ms")).alias("post_key"), "content")
+             .distinct())
+    winners = keyed.groupBy("post_key").agg(F.max("post_seq").alias("winner_seq"))
+    return (keyed.join(winners, "post_key").where(F.col("post_seq") != F.col("winner_seq"))
+            .select("post_seq", "post_key", "content", "winner_seq"))
 
 
 def user_posts(store: DataFrame, users: list[str]) -> DataFrame:

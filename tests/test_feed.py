@@ -88,3 +88,21 @@ def test_stream_timeline_matches_batch_timeline(spark, sf0001, tmp_path):
     feed_stream.start_feed_publish(file_stream(spark, incoming, posts.schema), edges, root,
                                    str(tmp_path / "ckpt")).awaitTermination()
     assert rows_of(feed_stream.current_timeline(spark, root)) == rows_of(feed.timeline(feed.post_store(posts), edges))
+
+
+def test_as_of_count_matches_brute_force_across_bucket_sizes(spark):
+    import random
+    from plover.operators.ordered import count_earlier, rank_in_time
+    rng = random.Random(3)
+    events = [("g%d" % rng.randint(0, 3), rng.randint(0, 10_000)) for _ in range(400)]
+    probes = [("g%d" % rng.randint(0, 4), rng.randint(-50, 10_050), i) for i in range(150)]
+    ev = spark.createDataFrame(events, "g string, t bigint")
+    pr = spark.createDataFrame(probes, "g string, at bigint, id int")
+    for width in (1, 97, 1000, 1_000_000):
+        got = {r.id: r.n for r in count_earlier(ev, pr, ["g"], "t", "at", out="n", bucket_ms=width).collect()}
+        want = {i: sum(1 for g2, t in events if g2 == g and t < at) for g, at, i in probes}
+        assert got == want
+    distinct = spark.createDataFrame(sorted({(g, t) for g, t in events}), "g string, t bigint")
+    ranked = rank_in_time(distinct, ["g"], "t", bucket_ms=250).collect()
+    for r in ranked:
+        assert r.idx == 1 + sum(1 for g, t in {(g, t) for g, t in events} if g == r.g and t < r.t)

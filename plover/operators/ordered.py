@@ -23,6 +23,17 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
 BUCKET_MS = 3_600_000
 
 
+def _buckets_before(marks: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and bucket, the number of events in the group's earlier buckets.
+
+    ``marks`` holds one row per event (``_n`` = 1) or per bucket that needs an answer
+    (``_n`` = 0); it is reduced map-side to one row per group and bucket first.
+    """
+    per_bucket = marks.groupBy(*group, "_b").agg(F.sum("_n").alias("_n"))
+    running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    return per_bucket.select(*group, "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
+
+
 def count_earlier(events: DataFrame, probes: DataFrame, group: list[str], event_time: str,
                   probe_time: str, out: str = "earlier", bucket_ms: int = BUCKET_MS) -> DataFrame:
     """For each probe row, the number of events of its group strictly before its time.
@@ -37,12 +48,8 @@ def count_earlier(events: DataFrame, probes: DataFrame, group: list[str], event_
     width = F.lit(bucket_ms)
     ev = events.select(*group, F.col(event_time).alias("_t"), F.floor(F.col(event_time) / width).alias("_b"))
     pr = probes.select("*", F.col(probe_time).alias("_t"), F.floor(F.col(probe_time) / width).alias("_b"))
-
-    per_bucket = (ev.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
-                  .unionByName(pr.select(*group, "_b").distinct().withColumn("_n", F.lit(0).cast("bigint")))
-                  .groupBy(*group, "_b").agg(F.sum("_n").alias("_n")))
-    running = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_bucket.select(*group, "_b", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_before"))
+    before = _buckets_before(ev.select(*group, "_b", F.lit(1).alias("_n"))
+                             .unionByName(pr.select(*group, "_b", F.lit(0).alias("_n"))), group)
 
     fill = [F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols if c not in group]
     both = (ev.select(*group, "_t", "_b", F.lit(1).alias("_is_event"), *fill)
@@ -58,7 +65,14 @@ def count_earlier(events: DataFrame, probes: DataFrame, group: list[str], event_
 
 def rank_in_time(rows: DataFrame, group: list[str], time: str, out: str = "idx",
                  bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """1-based position of each row in its group's time order (times unique within a group)."""
-    counted = count_earlier(rows.select(*group, time), rows, group, time, time, out="_earlier",
-                            bucket_ms=bucket_ms)
-    return counted.withColumn(out, F.col("_earlier") + 1).drop("_earlier")
+    """1-based position of each row in its group's time order (times unique within a group).
+
+    The rows of earlier buckets plus the row's position inside its own bucket, so no
+    window ever spans a whole group.
+    """
+    cols = rows.columns
+    bucketed = rows.withColumn("_b", F.floor(F.col(time) / F.lit(bucket_ms)))
+    before = _buckets_before(bucketed.select(*group, "_b", F.lit(1).alias("_n")), group)
+    inside = F.row_number().over(Window.partitionBy(*group, "_b").orderBy(time))
+    return (bucketed.withColumn("_inside", inside).join(before, [*group, "_b"])
+            .select(*cols, (F.col("_before") + F.col("_inside")).cast("bigint").alias(out)))

@@ -1,0 +1,52 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+A summary with ``k`` counters undercounts any item by at most ``N / (k + 1)``, where
+``N`` is the number of items it has seen, and two summaries merge into one with the
+same guarantee (add the counters, subtract the (k+1)-th largest, drop the rest).
+Each task summarises its own rows batch by batch (pandas ``value_counts`` on an
+Arrow batch, then a merge), so a task holds at most ``k`` counters plus one batch;
+Spark then merges the per-task summaries by item (at most ``k`` rows per task), and
+the final cut keeps ``k``: only the ``k + 1`` largest merged counts reach the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plover.session import checkpoint_dir
+
+
+def _cut(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    floor = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - floor
+    return kept[kept > 0]
+
+
+def _summarise(k: int, column: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[column].value_counts(dropna=True)
+            summary = _cut(summary.add(counts, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+    return run
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """``(item, count)``: at most ``k`` items with lower bounds on their frequencies.
+
+    Every item's true count lies in ``[count, count + N / (k + 1)]`` (absent items count 0).
+    """
+    checkpoint_dir(df.sparkSession)
+    local = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
+        _summarise(k, column), "item string, count long")
+    merged = local.groupBy("item").agg(F.sum("count").alias("count")).checkpoint()
+    cut = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
+    floor = cut[k]["count"] if len(cut) > k else 0
+    return merged.select("item", (F.col("count") - F.lit(floor)).alias("count")).where(F.col("count") > 0)

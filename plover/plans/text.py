@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import split_tokens
+from plover.operators.sketches import misra_gries
 from plover.sources.tables import read_table
 from plover.sources.text import read_corpus
 
@@ -38,16 +39,19 @@ def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return best.select(F.row_number().over(order).alias("rank"), "word", "count")
 
 
-def heavy_hitters(counts: DataFrame, share: float = 0.0075) -> DataFrame:
-    """Words holding at least ``share`` of all tokens, with their counts.
+def heavy_hitters(lines: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
+    """Words holding about ``share`` of all tokens or more, with estimated counts, in bounded memory.
 
-    With the default 0.75% every word above 1% of the tokens is reported and none
-    below 0.5%. The counts come from the distributed aggregation, so only the
-    reported words (at most 1/share of them) and one total reach the driver side.
+    A Misra-Gries summary with ``counters`` counters undercounts by at most
+    N / (counters + 1): 0.05% of the tokens with the defaults. Reporting estimates of
+    at least 0.75% of N then includes every word above 1% and no word below 0.5%,
+    and each estimate is within 0.05% of N of the true count.
     """
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    return (counts.where(F.col("count") >= F.lit(share * total))
-            .select("word", F.col("count").cast("double").alias("count_est")))
+    words = tokens(lines)
+    total = words.count()
+    summary = misra_gries(words, "word", counters)
+    return (summary.where(F.col("count") >= F.lit(share * total))
+            .select(F.col("item").alias("word"), F.col("count").cast("double").alias("count_est")))
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +63,7 @@ def top_words_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_words_approx_job(spark: SparkSession, base: str) -> DataFrame:
-    return heavy_hitters(word_count(_lines(spark, base)))
+    return heavy_hitters(_lines(spark, base))
 
 
 # Reference SQL (DuckDB dialect): Java-style split on single spaces.

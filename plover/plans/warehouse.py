@@ -198,6 +198,45 @@ def aid_per_household_job(spark: SparkSession, base: str) -> DataFrame:
     return aid_per_household(read_table(spark, base, "aid_records"), read_table(spark, base, "households"))
 
 
+def aid_amount_by_town(towns: DataFrame, aid: DataFrame) -> DataFrame:
+    """Per town code: distinct aid records, distinct households helped and the total amount.
+
+    Aid records are taken once per aid_id and towns once per code (their repeats are
+    copies), so no figure is inflated by duplicates; unknown or null codes drop out.
+    Amounts are summed as exact decimals.
+    """
+    records = aid.select("aid_id", "town_code", "house_id", "amount").distinct()
+    per_code = records.groupBy("town_code").agg(
+        F.count(F.lit(1)).alias("aid_records"),
+        F.countDistinct("house_id").alias("households"),
+        F.sum(F.col("amount").cast("decimal(38,6)")).cast("double").alias("amount"))
+    town = towns.select("town_code", "name").dropDuplicates(["town_code"])
+    return per_code.join(town, "town_code").select("town_code", "name", "aid_records", "households", "amount")
+
+
+def aid_amount_by_town_job(spark: SparkSession, base: str) -> DataFrame:
+    return aid_amount_by_town(read_table(spark, base, "towns"), read_table(spark, base, "aid_records"))
+
+
+def village_household_consistency(villages: DataFrame, households: DataFrame) -> DataFrame:
+    """Each village's stored poor-household count against the households registered there now.
+
+    A household counts for the village of its latest row; ``diff`` is stored minus
+    registered (null when the stored figure is null).
+    """
+    registered = (household_latest_status(households).groupBy("village_code")
+                  .agg(F.count(F.lit(1)).alias("registered")))
+    return (villages.select("village_code", "town_code", F.col("poor_house_num").alias("stored"))
+            .join(registered, "village_code", "left")
+            .select("village_code", "town_code", "stored",
+                    F.coalesce("registered", F.lit(0)).cast("bigint").alias("registered"),
+                    (F.col("stored") - F.coalesce("registered", F.lit(0))).cast("bigint").alias("diff")))
+
+
+def village_household_consistency_job(spark: SparkSession, base: str) -> DataFrame:
+    return village_household_consistency(read_table(spark, base, "villages"), read_table(spark, base, "households"))
+
+
 def town_greetings(towns: DataFrame) -> DataFrame:
     return towns.select("town_code", "name", greeting(F.col("name")).alias("greeting"))
 
@@ -286,3 +325,21 @@ LEFT JOIN ({HOUSEHOLD_LATEST_STATUS_SQL}) s ON a.house_id = s.house_id
 GREETING_SQL = """
 SELECT town_code, name, 'Hello ' || coalesce(name, 'null') AS greeting FROM towns
 """
+
+AID_AMOUNT_BY_TOWN_SQL = """
+SELECT r.town_code, t.name, r.aid_records, r.households, r.amount
+FROM (SELECT town_code, count(*) AS aid_records, count(DISTINCT house_id) AS households,
+             CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS amount
+      FROM (SELECT DISTINCT aid_id, town_code, house_id, amount FROM aid_records) a
+      GROUP BY town_code) r
+JOIN (SELECT DISTINCT town_code, name FROM towns) t ON r.town_code = t.town_code
+"""
+
+VILLAGE_HOUSEHOLD_CONSISTENCY_SQL = f"""
+SELECT v.village_code, v.town_code, v.poor_house_num AS stored,
+       CAST(coalesce(h.registered, 0) AS BIGINT) AS registered,
+       CAST(v.poor_house_num - coalesce(h.registered, 0) AS BIGINT) AS diff
+FROM villages v
+LEFT JOIN (SELECT village_code, count(*) AS registered FROM ({HOUSEHOLD_LATEST_STATUS_SQL}) l GROUP BY village_code) h
+  ON v.village_code = h.village_code
+"""

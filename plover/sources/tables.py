@@ -29,3 +29,8 @@ def register_catalog(spark: SparkSession, base: str, database: str, names: list[
             spark.sql(f"REFRESH TABLE {qualified}")
         else:
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+
+
+def append_parquet(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Append a batch to a Parquet folder, optionally as ``files`` files (a shuffle to that count)."""
+    (df.repartition(files) if files else df).write.mode("append").parquet(path)

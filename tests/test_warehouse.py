@@ -15,6 +15,8 @@ CASES = [
     (wh.household_latest_status_job, wh.HOUSEHOLD_LATEST_STATUS_SQL),
     (wh.aid_per_household_job, wh.AID_PER_HOUSEHOLD_SQL),
     (wh.greeting_udf_job, wh.GREETING_SQL),
+    (wh.aid_amount_by_town_job, wh.AID_AMOUNT_BY_TOWN_SQL),
+    (wh.village_household_consistency_job, wh.VILLAGE_HOUSEHOLD_CONSISTENCY_SQL),
 ]
 
 
@@ -67,3 +69,12 @@ def test_greeting_null_and_sql(spark):
     register_greeting(spark)
     got = spark.sql("SELECT greeting('zhangsan') AS a, greeting(CAST(NULL AS STRING)) AS b").first()
     assert (got.a, got.b) == ("Hello zhangsan", "Hello null")
+
+
+def test_append_parquet_adds_files(spark, tmp_path):
+    from plover.sources.tables import append_parquet
+    path = str(tmp_path / "log")
+    df = spark.range(10)
+    append_parquet(df, path, files=1)
+    append_parquet(df, path)
+    assert spark.read.parquet(path).count() == 20

@@ -156,7 +156,7 @@ def access_late_events_job(spark: SparkSession, base: str) -> DataFrame:
     return late_events(_decoded(spark, base))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
 

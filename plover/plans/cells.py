@@ -168,7 +168,7 @@ def cell_value_decode_job(spark: SparkSession, base: str) -> DataFrame:
     return value_decode(_puts(spark, base))
 
 
-# Reference SQL (DuckDB dialect) for the jobs whose values stay bytes or keys.
+# Expected-result SQL (DuckDB dialect) for the jobs whose values stay bytes or keys.
 
 RETAINED_SQL = """
 SELECT table_name, row_key, family, qualifier, ts, value

@@ -261,7 +261,7 @@ def post_key_collisions_job(spark: SparkSession, base: str) -> DataFrame:
     return key_collisions(read_table(spark, base, "posts"))
 
 
-# Reference SQL (DuckDB dialect) for the tests.
+# Expected-result SQL (DuckDB dialect) for the tests.
 
 STORE_SQL = """
 SELECT post_key, uid AS author, ts_ms, content

@@ -66,7 +66,7 @@ def top_words_approx_job(spark: SparkSession, base: str) -> DataFrame:
     return heavy_hitters(_lines(spark, base))
 
 
-# Reference SQL (DuckDB dialect): Java-style split on single spaces.
+# Expected-result SQL (DuckDB dialect): Java-style split on single spaces.
 
 WORD_COUNT_SQL = """
 SELECT word, count(*) AS count

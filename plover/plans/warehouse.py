@@ -248,7 +248,7 @@ def greeting_udf_job(spark: SparkSession, base: str) -> DataFrame:
     return towns.select("town_code", "name", F.expr("greeting(name)").alias("greeting"))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) used by the tests.
+# Expected-result SQL (DuckDB dialect, tables as views under their names) used by the tests.
 
 AID_BY_TOWN_SQL = """
 SELECT name, title, n AS count,

@@ -4,11 +4,11 @@ from plover.streaming.sources import file_stream
 from tests.oracle import assert_matches
 
 
-def test_ingest_matches_reference_sql(spark, sf001):
+def test_ingest_matches_expected_sql(spark, sf001):
     assert_matches(access_ingest.access_log_ingest_job(spark, sf001), sf001, access.ACCESS_LOG_INGEST_SQL)
 
 
-def test_minute_counts_match_reference_sql(spark, sf001):
+def test_minute_counts_match_expected_sql(spark, sf001):
     assert_matches(minute_counts.access_events_per_minute_stream_job(spark, sf001), sf001,
                    access.ACCESS_EVENTS_PER_MINUTE_SQL)
 

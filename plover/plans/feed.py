@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import composite_key, utc_day_of_millis
 from plover.operators.ordered import count_earlier, rank_in_time, top_k_per_group
+from plover.operators.skew import hot_keys, salted_join
 from plover.session import scratch_path
 from plover.sources.tables import read_table
 
@@ -56,27 +57,40 @@ def newest_posts(store: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
     return top_k_per_group(store, ["author"], [F.col("ts_ms").desc()], depth)
 
 
+def hot_followees(requests: DataFrame) -> list[str]:
+    """Users named in a large share of follow requests, from one map-side sketch pass
+    over the raw request lists (repeats included: the list only steers placement)."""
+    return hot_keys(requests.select(F.explode("followees").alias("followee")), "followee")
+
+
 def inbox(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH,
-          backfill: bool = False, with_content: bool = False) -> DataFrame:
+          backfill: bool = False, with_content: bool = False, hot: list[str] | None = None) -> DataFrame:
     """Inbox pointers ``(reader, author, post_key, ts_ms)``: the ``depth`` newest received posts.
 
     Without backfill a fan receives posts made at or after the follow; with backfill,
-    every post of the followed author.
+    every post of the followed author. Followees with a large share of all edges
+    (``hot``, found from the edges when not given) are salted, so their fans are spread
+    over many tasks.
     """
     top = newest_posts(store, depth)
-    cond = top["author"] == edges["followee"]
-    if not backfill:
-        cond = cond & (top["ts_ms"] >= edges["since_ms"])
-    cols = [edges["follower"].alias("reader"), top["author"], top["post_key"], top["ts_ms"]]
+    condition = None if backfill else (F.col("ts_ms") >= F.col("since_ms"))
+    joined = salted_join(edges.select("follower", "followee", "since_ms"), top, "followee", "author",
+                         spread_by=["follower"], condition=condition, hot=hot)
+    cols = [F.col("follower").alias("reader"), "author", "post_key", "ts_ms"]
     if with_content:
-        cols.append(top["content"])
-    return top.join(edges, cond).select(*cols)
+        cols.append("content")
+    return joined.select(*cols)
 
 
 def resolve_pointers(pointers: DataFrame, store: DataFrame) -> DataFrame:
-    """Inbox pointers joined to the stored posts; a pointer whose post is missing gives no row."""
-    return pointers.join(store.select("post_key", "content"), "post_key").select(
-        "reader", "author", "post_key", "ts_ms", "content")
+    """Inbox pointers joined to the stored posts; a pointer whose post is missing gives no row.
+
+    A popular author's post is pointed to by every fan, so hot keys are salted.
+    """
+    joined = salted_join(pointers.select("reader", "author", "post_key", "ts_ms"),
+                         store.select(F.col("post_key").alias("stored_key"), "content"),
+                         "post_key", "stored_key", spread_by=["reader"])
+    return joined.select("reader", "author", "post_key", "ts_ms", "content")
 
 
 def number_pages(resolved: DataFrame) -> DataFrame:
@@ -86,14 +100,14 @@ def number_pages(resolved: DataFrame) -> DataFrame:
                            "author", "post_key", "ts_ms", "content")
 
 
-def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
+def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH, hot: list[str] | None = None) -> DataFrame:
     """Every reader's home page: pointers resolved to content, by author then newest first.
 
     The content travels with each author's newest posts through the fan-out join, so
     freshly computed pointers need no second lookup; stored pointers go through
     ``resolve_pointers``.
     """
-    return number_pages(inbox(store, edges, depth, with_content=True))
+    return number_pages(inbox(store, edges, depth, with_content=True, hot=hot))
 
 
 def backfill_stamps(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
@@ -182,9 +196,10 @@ def user_posts_substring(store: DataFrame, uid: str) -> DataFrame:
 
 
 def home_page(store: DataFrame, edges: DataFrame, reader: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    """One reader's timeline; the reader filter is applied to the edges before any join."""
+    """One reader's timeline; the reader filter is applied to the edges before any join,
+    and one reader's edges name each followee once, so no key is hot."""
     mine = edges.where(F.col("follower") == F.lit(reader))
-    return timeline(store, mine, depth).drop("reader")
+    return timeline(store, mine, depth, hot=[]).drop("reader")
 
 
 # Jobs over the tables under ``base``.
@@ -197,6 +212,10 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
     return follow_edges(read_table(spark, base, "follow_requests"))
 
 
+def _hot(spark: SparkSession, base: str) -> list[str]:
+    return hot_followees(read_table(spark, base, "follow_requests"))
+
+
 def _snapshot(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
@@ -213,12 +232,12 @@ def feed_follow_job(spark: SparkSession, base: str) -> DataFrame:
 
 def feed_publish_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
     store = _snapshot(spark, _store(spark, base), "content_store")
-    return _snapshot(spark, inbox(store, _edges(spark, base), depth), "inbox")
+    return _snapshot(spark, inbox(store, _edges(spark, base), depth, hot=_hot(spark, base)), "inbox")
 
 
 def feed_follow_backfill_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    return _snapshot(spark, inbox(_store(spark, base), _edges(spark, base), depth, backfill=True),
-                     "inbox_backfill")
+    return _snapshot(spark, inbox(_store(spark, base), _edges(spark, base), depth, backfill=True,
+                                  hot=_hot(spark, base)), "inbox_backfill")
 
 
 def backfill_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:
@@ -226,7 +245,7 @@ def backfill_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_timeline_job(spark: SparkSession, base: str) -> DataFrame:
-    return timeline(_store(spark, base), _edges(spark, base))
+    return timeline(_store(spark, base), _edges(spark, base), hot=_hot(spark, base))
 
 
 def feed_home_page_job(spark: SparkSession, base: str, reader: str = "5") -> DataFrame:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import composite_key
 from plover.operators.ordered import top_k_per_group
-from plover.plans.feed import INBOX_DEPTH, follow_edges, inbox, number_pages, post_store, resolve_pointers
+from plover.operators.skew import hot_keys
+from plover.plans.feed import (INBOX_DEPTH, follow_edges, hot_followees, inbox, number_pages, post_store,
+                                resolve_pointers)
 from plover.session import scratch_path
 from plover.sources.tables import read_table
 from plover.streaming.sources import table_stream
@@ -30,7 +32,7 @@ def _store_rows(posts: DataFrame) -> DataFrame:
             .select("post_key", "p.post_seq", "p.author", "p.ts_ms", "p.content"))
 
 
-def publish_batch(root: str, edges: DataFrame, depth: int):
+def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[str] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -38,15 +40,17 @@ def publish_batch(root: str, edges: DataFrame, depth: int):
         try:
             rows.write.mode("overwrite").parquet(f"{root}/store/batch_id={batch_id}")
             store = rows.select("post_key", "author", "ts_ms", "content")
-            inbox(store, edges, depth).write.mode("overwrite").parquet(f"{root}/inbox/batch_id={batch_id}")
+            inbox(store, edges, depth, hot=hot).write.mode("overwrite").parquet(f"{root}/inbox/batch_id={batch_id}")
         finally:
             rows.unpersist()
     return handle
 
 
 def start_feed_publish(posts: DataFrame, edges: DataFrame, root: str, checkpoint: str,
-                       depth: int = INBOX_DEPTH, trigger: dict | None = None):
-    return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth))
+                       depth: int = INBOX_DEPTH, trigger: dict | None = None, hot: list[str] | None = None):
+    """Publish a stream of posts against static edges; hot followees are found once, up front."""
+    hot = hot_keys(edges, "followee") if hot is None else hot
+    return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth, hot))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -71,8 +75,10 @@ def current_timeline(spark: SparkSession, root: str, depth: int = INBOX_DEPTH) -
 def feed_publish_stream_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
     """Stream the posts table through the publisher to completion and return the current inbox."""
     root = scratch_path(spark, "feed_stream")
-    edges = follow_edges(read_table(spark, base, "follow_requests")).checkpoint()
-    query = start_feed_publish(table_stream(spark, base, "posts"), edges, f"{root}/out", f"{root}/checkpoint", depth)
+    requests = read_table(spark, base, "follow_requests")
+    edges = follow_edges(requests).checkpoint()
+    query = start_feed_publish(table_stream(spark, base, "posts"), edges, f"{root}/out", f"{root}/checkpoint", depth,
+                               hot=hot_followees(requests))
     query.awaitTermination()
     return current_inbox(spark, f"{root}/out", depth)
 

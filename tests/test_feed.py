@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from plover.plans import feed
 from tests.oracle import assert_matches
@@ -106,3 +107,18 @@ def test_as_of_count_matches_brute_force_across_bucket_sizes(spark):
     ranked = rank_in_time(distinct, ["g"], "t", bucket_ms=250).collect()
     for r in ranked:
         assert r.idx == 1 + sum(1 for g, t in {(g, t) for g, t in events} if g == r.g and t < r.t)
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from plover.operators.skew import hot_keys, salted_join
+    # made-up follow graph: user "h" is followed by most readers
+    edges = [(f"r{i}", "h", i) for i in range(300)] + [(f"r{i}", f"a{i % 7}", i) for i in range(60)]
+    posts = [("h", 5), ("h", 250), ("a1", 10), ("a3", 99), ("zz", 1)]
+    e = spark.createDataFrame(edges, "follower string, followee string, since_ms bigint")
+    p = spark.createDataFrame(posts, "author string, ts_ms bigint")
+    assert hot_keys(e, "followee", 0.2) == ["h"]
+    got = salted_join(e, p, "followee", "author", ["follower"], F.col("ts_ms") >= F.col("since_ms"),
+                      share=0.2, salts=5)
+    want = e.join(p, (e.followee == p.author) & (p.ts_ms >= e.since_ms))
+    cols = ["follower", "followee", "since_ms", "author", "ts_ms"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.operators.skew import hot_keys, salted_join
 from plover.plans.feed import follow_edges
 from plover.session import checkpoint_dir
 from plover.sources.tables import read_table
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(uid, component)``: each node labelled with the smallest uid linked to it, ignoring direction.
 
     Labels spread by minimum along edges in both directions, followed by a shortcut
-    step that adopts the label of one's label, until no label changes.
+    step that adopts the label of one's label, until no label changes. Users linked to
+    a large share of all edges are salted in the label join (found once, up front).
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -37,9 +39,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             .unionByName(links.select(F.col("followee").alias("src"), F.col("follower").alias("dst")))
             .distinct().checkpoint())
     labels = graph_nodes(edges).select("uid", F.col("uid").alias("component")).checkpoint()
+    hot = hot_keys(both, "src")
     for _ in range(max_rounds):
-        offered = (both.join(labels, both["src"] == labels["uid"])
-                   .groupBy(both["dst"].alias("uid")).agg(F.min("component").alias("offer")))
+        offered = (salted_join(both, labels, "src", "uid", spread_by=["dst"], hot=hot)
+                   .groupBy(F.col("dst").alias("uid")).agg(F.min("component").alias("offer")))
         spread = (labels.join(offered, "uid", "left")
                   .select("uid", F.least("component", F.coalesce("offer", "component")).alias("component")))
         hop = spread.alias("a").join(spread.alias("b"), F.col("a.component") == F.col("b.uid"), "left")

@@ -31,7 +31,6 @@ def household_features(households: DataFrame, aid: DataFrame) -> DataFrame:
     """Latest household rows with their aid totals (zero when none) as model inputs."""
     per_record = (aid.where(F.col("house_id").isNotNull())
                   .select("house_id", "aid_id", "amount", F.trim("title").alias("title"))
-                  .repartition("house_id")
                   .groupBy("house_id", "aid_id").agg(F.max("amount").alias("amount"), F.max("title").alias("title")))
     totals = per_record.groupBy("house_id").agg(
         F.count(F.lit(1)).alias("aid_count"),

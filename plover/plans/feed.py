@@ -57,14 +57,14 @@ def newest_posts(store: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
     return top_k_per_group(store, ["author"], [F.col("ts_ms").desc()], depth)
 
 
-def hot_followees(requests: DataFrame) -> list[str]:
+def hot_followees(requests: DataFrame) -> list[int]:
     """Users named in a large share of follow requests, from one map-side sketch pass
     over the raw request lists (repeats included: the list only steers placement)."""
     return hot_keys(requests.select(F.explode("followees").alias("followee")), "followee")
 
 
 def inbox(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH,
-          backfill: bool = False, with_content: bool = False, hot: list[str] | None = None) -> DataFrame:
+          backfill: bool = False, with_content: bool = False, hot: list[int] | None = None) -> DataFrame:
     """Inbox pointers ``(reader, author, post_key, ts_ms)``: the ``depth`` newest received posts.
 
     Without backfill a fan receives posts made at or after the follow; with backfill,
@@ -100,7 +100,7 @@ def number_pages(resolved: DataFrame) -> DataFrame:
                            "author", "post_key", "ts_ms", "content")
 
 
-def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH, hot: list[str] | None = None) -> DataFrame:
+def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH, hot: list[int] | None = None) -> DataFrame:
     """Every reader's home page: pointers resolved to content, by author then newest first.
 
     The content travels with each author's newest posts through the fan-out join, so
@@ -130,9 +130,10 @@ def backfill_stamps(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH
               .select("reader", "author", "since_ms",
                       F.explode(F.sequence(F.greatest(F.col("n") - depth + 1, F.lit(1)), F.col("n")))
                       .alias("idx")))
-    return (wanted.join(numbered.select("author", "idx", "post_key"), ["author", "idx"])
-            .select("reader", "author", "post_key",
-                    (F.col("since_ms") + F.col("idx") - 1).cast("bigint").alias("version")))
+    posts = numbered.select(F.col("author").alias("p_author"), F.col("idx").alias("p_idx"), "post_key")
+    joined = salted_join(wanted, posts, ["author", "idx"], ["p_author", "p_idx"], spread_by=["reader"])
+    return joined.select("reader", "author", "post_key",
+                         (F.col("since_ms") + F.col("idx") - 1).cast("bigint").alias("version"))
 
 
 def fanout_volume(store: DataFrame, edges: DataFrame) -> DataFrame:
@@ -141,11 +142,10 @@ def fanout_volume(store: DataFrame, edges: DataFrame) -> DataFrame:
     probes = edges.select(F.col("followee").alias("author"), "since_ms")
     earlier = count_earlier(store.select("author", "ts_ms"), probes, ["author"], "ts_ms",
                             "since_ms", out="n")
-    per_edge = earlier.join(posts, "author").select("author", (F.col("posts") - F.col("n")).alias("k"))
-    pointers = per_edge.groupBy("author").agg(F.sum("k").alias("pointers"))
-    return (posts.join(pointers, "author", "left")
-            .select("author", F.col("posts").cast("bigint"),
-                    F.coalesce(F.col("pointers"), F.lit(0)).cast("bigint").alias("pointers")))
+    per_author = earlier.groupBy("author").agg(F.count(F.lit(1)).alias("fans"), F.sum("n").alias("before"))
+    pointers = F.col("posts") * F.coalesce("fans", F.lit(0)) - F.coalesce("before", F.lit(0))
+    return (posts.join(per_author, "author", "left")
+            .select("author", F.col("posts").cast("bigint"), pointers.cast("bigint").alias("pointers")))
 
 
 def follower_counts(edges: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
     return follow_edges(read_table(spark, base, "follow_requests"))
 
 
-def _hot(spark: SparkSession, base: str) -> list[str]:
+def _hot(spark: SparkSession, base: str) -> list[int]:
     return hot_followees(read_table(spark, base, "follow_requests"))
 
 

@@ -181,10 +181,10 @@ def aid_per_household(aid: DataFrame, households: DataFrame) -> DataFrame:
     """Distinct aid records and their total amount per household, beside its latest status.
 
     Amounts are summed as exact decimals, so the total does not depend on partitioning.
+    Both steps combine map-side, so a household with very many records is reduced in
+    every task before it is shuffled.
     """
     per_record = (aid.where(F.col("house_id").isNotNull())
-                  .select("house_id", "aid_id", "amount")
-                  .repartition("house_id")
                   .groupBy("house_id", "aid_id").agg(F.max("amount").alias("amount")))
     per_house = per_record.groupBy("house_id").agg(
         F.count(F.lit(1)).alias("aid_count"),

@@ -32,7 +32,7 @@ def _store_rows(posts: DataFrame) -> DataFrame:
             .select("post_key", "p.post_seq", "p.author", "p.ts_ms", "p.content"))
 
 
-def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[str] | None = None):
+def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[int] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -47,7 +47,7 @@ def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[str] | None
 
 
 def start_feed_publish(posts: DataFrame, edges: DataFrame, root: str, checkpoint: str,
-                       depth: int = INBOX_DEPTH, trigger: dict | None = None, hot: list[str] | None = None):
+                       depth: int = INBOX_DEPTH, trigger: dict | None = None, hot: list[int] | None = None):
     """Publish a stream of posts against static edges; hot followees are found once, up front."""
     hot = hot_keys(edges, "followee") if hot is None else hot
     return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth, hot))

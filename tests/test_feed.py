@@ -116,9 +116,23 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     posts = [("h", 5), ("h", 250), ("a1", 10), ("a3", 99), ("zz", 1)]
     e = spark.createDataFrame(edges, "follower string, followee string, since_ms bigint")
     p = spark.createDataFrame(posts, "author string, ts_ms bigint")
-    assert hot_keys(e, "followee", 0.2) == ["h"]
+    from plover.operators.skew import key_hash
+    h = spark.createDataFrame([("h",)], "followee string").select(key_hash("followee")).first()[0]
+    assert hot_keys(e, "followee", 0.2) == [h]
     got = salted_join(e, p, "followee", "author", ["follower"], F.col("ts_ms") >= F.col("since_ms"),
                       share=0.2, salts=5)
     want = e.join(p, (e.followee == p.author) & (p.ts_ms >= e.since_ms))
     cols = ["follower", "followee", "since_ms", "author", "ts_ms"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_salted_join_on_two_keys(spark):
+    from plover.operators.skew import salted_join
+    # made-up pointers: most readers want the same (author, idx)
+    big = spark.createDataFrame([(f"r{i}", "a", 3 if i < 90 else i % 4) for i in range(120)],
+                                "reader string, author string, idx int")
+    small = spark.createDataFrame([("a", j, f"a_{j}") for j in range(5)], "p_author string, p_idx int, post_key string")
+    got = salted_join(big, small, ["author", "idx"], ["p_author", "p_idx"], ["reader"], share=0.1, salts=4)
+    want = big.join(small, (big.author == small.p_author) & (big.idx == small.p_idx))
+    cols = ["reader", "author", "idx", "post_key"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())

@@ -15,6 +15,7 @@ bounded by the dimension times the group domain rather than by the fact table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,11 @@ def town_village(towns: DataFrame, villages: DataFrame) -> DataFrame:
     return dense_row_id(rows, [_asc(c) for c in cols])
 
 
+def kept(report: DataFrame) -> DataFrame:
+    """Keep a built report (memory, spilling to disk) for its count, its export and its readers."""
+    return report.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def export_report(report: DataFrame, url: str, table: str, properties: dict | None = None) -> int:
     """Count the report (the figure printed before export), then replace the SQL table's rows."""
     rows = report.count()
@@ -83,7 +89,7 @@ def _warehouse(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def report_aid_by_town_job(spark: SparkSession, base: str, url: str | None = None,
                            properties: dict | None = None) -> DataFrame:
     tables = _warehouse(spark, base)
-    report = aid_by_town(tables["towns"], tables["aid_records"])
+    report = kept(aid_by_town(tables["towns"], tables["aid_records"]))
     export_report(report, url or jdbc.embedded_url(), AID_BY_TOWN_TABLE, properties)
     return report
 
@@ -91,7 +97,7 @@ def report_aid_by_town_job(spark: SparkSession, base: str, url: str | None = Non
 def report_household_profile_job(spark: SparkSession, base: str, url: str | None = None,
                                  properties: dict | None = None) -> DataFrame:
     tables = _warehouse(spark, base)
-    report = household_profile(tables["towns"], tables["households"])
+    report = kept(household_profile(tables["towns"], tables["households"]))
     export_report(report, url or jdbc.embedded_url(), HOUSEHOLD_PROFILE_TABLE, properties)
     return report
 
@@ -99,7 +105,7 @@ def report_household_profile_job(spark: SparkSession, base: str, url: str | None
 def report_town_village_job(spark: SparkSession, base: str, url: str | None = None,
                             properties: dict | None = None) -> DataFrame:
     tables = _warehouse(spark, base)
-    report = town_village(tables["towns"], tables["villages"])
+    report = kept(town_village(tables["towns"], tables["villages"]))
     export_report(report, url or jdbc.embedded_url(), TOWN_VILLAGE_TABLE, properties)
     return report
 
@@ -114,7 +120,11 @@ def warehouse_report_export_job(spark: SparkSession, base: str, url: str | None
         (HOUSEHOLD_PROFILE_TABLE, household_profile(tables["towns"], tables["households"])),
         (TOWN_VILLAGE_TABLE, town_village(tables["towns"], tables["villages"])),
     ]
-    counts = [(table, export_report(report, url, table, properties)) for table, report in built]
+    counts = []
+    for table, report in built:
+        report = kept(report)
+        counts.append((table, export_report(report, url, table, properties)))
+        report.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
@@ -125,7 +135,7 @@ def report_preview(report: DataFrame, rows: int = 20) -> DataFrame:
 
 def report_preview_job(spark: SparkSession, base: str) -> DataFrame:
     tables = _warehouse(spark, base)
-    preview = report_preview(aid_by_town(tables["towns"], tables["aid_records"]))
+    preview = report_preview(kept(aid_by_town(tables["towns"], tables["aid_records"])))
     preview.orderBy("id").show(20, truncate=False)
     return preview
 

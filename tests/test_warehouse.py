@@ -36,14 +36,15 @@ def test_aid_by_town_edge_cases(spark):
 def test_row_ids_gap_free_under_any_partitioning(spark):
     from plover.operators.row_id import dense_row_id
     df = spark.range(0, 5000).select((F.col("id") * 7 % 1000).alias("k")).repartition(13)
-    for parts in (1, 3, 17):
-        out = dense_row_id(df, [F.col("k").asc()], num_partitions=parts).collect()
+    for parts, limit in ((1, 0), (3, 0), (17, 0), (8, 10_000)):
+        out = dense_row_id(df, [F.col("k").asc()], num_partitions=parts, single_task_limit=limit).collect()
         ids = sorted(r.id for r in out)
         assert ids == list(range(5000))
         by_id = sorted(out, key=lambda r: r.id)
         assert [r.k for r in by_id] == sorted(r.k for r in out)
-    empty = dense_row_id(df.where("k < 0"), [F.col("k").asc()])
-    assert empty.count() == 0
+    for limit in (0, 10):
+        empty = dense_row_id(df.where("k < 0"), [F.col("k").asc()], single_task_limit=limit)
+        assert empty.count() == 0
 
 
 def test_export_round_trip_and_rerun(spark, sf0001):

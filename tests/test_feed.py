@@ -136,3 +136,29 @@ def test_salted_join_on_two_keys(spark):
     want = big.join(small, (big.author == small.p_author) & (big.idx == small.p_idx))
     cols = ["reader", "author", "idx", "post_key"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_follow_twice_with_backfill_gives_one_pointer(spark):
+    posts = _posts(spark, [(1, "B", 1, "only")])
+    reqs = _requests(spark, [(1, "A", ["B"], 3), (2, "A", ["B"], 5)])
+    edges = feed.follow_edges(reqs)
+    assert edges.count() == 1
+    got = [(r.reader, r.post_key) for r in feed.inbox(feed.post_store(posts), edges, backfill=True).collect()]
+    assert got == [("A", "B_1")]
+
+
+def test_reapplying_posts_and_requests_changes_nothing(spark, sf0001):
+    from tests.oracle import rows_of
+    posts = spark.read.parquet(f"{sf0001}/posts.parquet")
+    reqs = spark.read.parquet(f"{sf0001}/follow_requests.parquet")
+    assert rows_of(feed.post_store(posts.unionByName(posts))) == rows_of(feed.post_store(posts))
+    once = feed.relation_cells(feed.follow_edges(reqs))
+    twice = feed.relation_cells(feed.follow_edges(reqs.unionByName(reqs)))
+    assert rows_of(once) == rows_of(twice)
+
+
+def test_no_followees_changes_nothing(spark):
+    reqs = _requests(spark, [(1, "A", [], 3)])
+    assert feed.follow_edges(reqs).count() == 0
+    store = feed.post_store(_posts(spark, [(1, "B", 1, "x")]))
+    assert feed.inbox(store, feed.follow_edges(reqs)).count() == 0

@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit -m plover plans.feed:feed_timeline_job /data/tables /data/out/timeline
-    python -m plover plans.warehouse:report_aid_by_town_job /data/tables /data/out/aid --master local[*]
+    python -m plover plans.warehouse:report_aid_by_town_job /data/tables /data/out/aid --master 'local[*]'
+    spark-submit --py-files plover.zip plover/__main__.py plans.feed:feed_timeline_job /data/tables /data/out/tl
 
 The job is named as ``module:function`` under the ``plover`` package; the function
 takes ``(spark, base)`` and returns a DataFrame.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import composite_key, utc_day_of_millis
 from plover.operators.ordered import count_earlier, rank_in_time, top_k_per_group
+from plover.operators.row_id import row_number_within
 from plover.operators.skew import hot_keys, salted_join
 from plover.session import scratch_path
 from plover.sources.tables import read_table
@@ -94,10 +95,10 @@ def resolve_pointers(pointers: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def number_pages(resolved: DataFrame) -> DataFrame:
-    """Number each reader's rows by author, then newest first."""
-    order = Window.partitionBy("reader").orderBy(F.col("author").asc(), F.col("ts_ms").desc())
-    return resolved.select("reader", F.row_number().over(order).alias("pos"),
-                           "author", "post_key", "ts_ms", "content")
+    """Number each reader's rows by author, then newest first (a reader following very
+    many authors is numbered across several tasks)."""
+    numbered = row_number_within(resolved, ["reader"], [F.col("author").asc(), F.col("ts_ms").desc()], out="pos")
+    return numbered.select("reader", "pos", "author", "post_key", "ts_ms", "content")
 
 
 def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH, hot: list[int] | None = None) -> DataFrame:

@@ -79,3 +79,17 @@ def test_append_parquet_adds_files(spark, tmp_path):
     append_parquet(df, path, files=1)
     append_parquet(df, path)
     assert spark.read.parquet(path).count() == 20
+
+
+def test_row_number_within_groups_matches_window(spark):
+    from pyspark.sql import Window
+    from plover.operators.row_id import row_number_within
+    rows = [("hot", i % 37, i) for i in range(3000)] + [(f"g{i % 5}", i, i) for i in range(200)] + [(None, 1, 1)]
+    df = spark.createDataFrame(rows, "g string, a int, b int").repartition(9)
+    order = [F.col("a").asc(), F.col("b").desc()]
+    want = {(r.g, r.a, r.b): r.pos for r in
+            df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    for limit, parts in ((100, 7), (100, 1), (10_000, 8)):
+        got = {(r.g, r.a, r.b): r.pos for r in
+               row_number_within(df, ["g"], order, single_task_limit=limit, num_partitions=parts).collect()}
+        assert got == want

@@ -51,3 +51,35 @@ def test_ledger_consumer_resumes_and_records_progress(spark, tmp_path):
     assert sorted(r.offset for r in read_consumed(spark, sink).collect()) == list(range(2, 10))
     saved = sorted(tuple(r) for r in ledger.read().collect())
     assert saved == [("a", "g", 0, 5, 10), ("a", "other", 0, 0, 4)]
+
+
+def test_failure_between_output_and_ledger_replays_cleanly(spark, tmp_path):
+    import datetime
+    schema = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp_ntz"
+    t = datetime.datetime(2026, 1, 1)
+    incoming = str(tmp_path / "in")
+    spark.createDataFrame([("a", 0, o, str(o), f"v{o}", t) for o in range(6)], schema).write.parquet(incoming)
+    ledger = JdbcLedger(spark, jdbc.embedded_url("ledger_failure"))
+    ledger.replace(spark.createDataFrame([("a", "g", 0, 0, 1)],
+                                         "topic string, group_id string, partition_id int, from_offset bigint, until_offset bigint"))
+    positions = start_positions(spark.read.parquet(incoming), ledger.read(), "g", ["a"])
+    sink, ckpt = str(tmp_path / "sink"), str(tmp_path / "ckpt")
+    stream = file_stream(spark, incoming, spark.read.parquet(incoming).schema)
+
+    class FailOnce(JdbcLedger):
+        failed = False
+
+        def replace(self, rows):
+            if not FailOnce.failed:
+                FailOnce.failed = True
+                raise RuntimeError("simulated crash after the output was written")
+            super().replace(rows)
+
+    flaky = FailOnce(spark, ledger.url)
+    with pytest.raises(Exception):
+        start_offset_consumer(stream, positions, sink, ckpt, flaky, "g", ["a"]).awaitTermination()
+    assert ledger.read().collect()[0].until_offset == 1
+    start_offset_consumer(stream, positions, sink, ckpt, flaky, "g", ["a"]).awaitTermination()
+    offsets = sorted(r.offset for r in read_consumed(spark, sink).collect())
+    assert offsets == [1, 2, 3, 4, 5]
+    assert [tuple(r)[3:] for r in ledger.read().collect()] == [(1, 6)]

@@ -7,7 +7,9 @@ The current store keeps the latest request per key across all batches, and the
 current inbox the ``depth`` newest pointers per reader and author; both equal the
 batch job over all posts, because the newest ``depth`` of a union are the newest
 ``depth`` of the per-batch newest ``depth``. Per-batch work is proportional to the
-batch, not to the store. Late posts count by their own time.
+batch, not to the store. Late posts count by their own time. The static edges are
+stored once partitioned by followee bucket, and each batch reads only the buckets
+of its own authors.
 """
 
 from __future__ import annotations
@@ -32,7 +34,26 @@ def _store_rows(posts: DataFrame) -> DataFrame:
             .select("post_key", "p.post_seq", "p.author", "p.ts_ms", "p.content"))
 
 
-def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[int] | None = None):
+EDGE_BUCKETS = 256
+
+
+def followee_bucket(col: str, buckets: int = EDGE_BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def edge_store(edges: DataFrame, path: str, buckets: int = EDGE_BUCKETS) -> DataFrame:
+    """Write the edges once, partitioned by a hash bucket of the followee, and read them back.
+
+    A micro-batch then reads only the buckets of its own authors (partition pruning
+    on a list of at most ``buckets`` values) instead of the whole edge table.
+    """
+    (edges.select("follower", "followee", "since_ms", followee_bucket("followee", buckets).alias("fan_bucket"))
+     .write.partitionBy("fan_bucket").mode("errorifexists").parquet(path))
+    return edges.sparkSession.read.parquet(path)
+
+
+def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[int] | None = None,
+                  buckets: int | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
@@ -40,17 +61,25 @@ def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[int] | None
         try:
             rows.write.mode("overwrite").parquet(f"{root}/store/batch_id={batch_id}")
             store = rows.select("post_key", "author", "ts_ms", "content")
-            inbox(store, edges, depth, hot=hot).write.mode("overwrite").parquet(f"{root}/inbox/batch_id={batch_id}")
+            fans = edges
+            if buckets:
+                touched = [r[0] for r in store.select(followee_bucket("author", buckets)).distinct().collect()]
+                fans = edges.where(F.col("fan_bucket").isin(touched))
+            inbox(store, fans, depth, hot=hot).write.mode("overwrite").parquet(f"{root}/inbox/batch_id={batch_id}")
         finally:
             rows.unpersist()
     return handle
 
 
 def start_feed_publish(posts: DataFrame, edges: DataFrame, root: str, checkpoint: str,
-                       depth: int = INBOX_DEPTH, trigger: dict | None = None, hot: list[int] | None = None):
-    """Publish a stream of posts against static edges; hot followees are found once, up front."""
+                       depth: int = INBOX_DEPTH, trigger: dict | None = None, hot: list[int] | None = None,
+                       buckets: int | None = None):
+    """Publish a stream of posts against static edges; hot followees are found once, up front.
+
+    Pass an ``edge_store`` and its ``buckets`` to read only the touched edge partitions per batch.
+    """
     hot = hot_keys(edges, "followee") if hot is None else hot
-    return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth, hot))
+    return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth, hot, buckets))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -76,12 +105,12 @@ def feed_publish_stream_job(spark: SparkSession, base: str, depth: int = INBOX_D
     """Stream the posts table through the publisher to completion and return the current inbox."""
     root = scratch_path(spark, "feed_stream")
     requests = read_table(spark, base, "follow_requests")
-    edges = follow_edges(requests).checkpoint()
+    edges = edge_store(follow_edges(requests), f"{root}/edges")
     query = start_feed_publish(table_stream(spark, base, "posts"), edges, f"{root}/out", f"{root}/checkpoint", depth,
-                               hot=hot_followees(requests))
+                               hot=hot_followees(requests), buckets=EDGE_BUCKETS)
     query.awaitTermination()
     return current_inbox(spark, f"{root}/out", depth)
 
 
-__all__ = ["post_store", "start_feed_publish", "current_store", "current_inbox", "current_timeline",
+__all__ = ["post_store", "edge_store", "start_feed_publish", "current_store", "current_inbox", "current_timeline",
            "feed_publish_stream_job"]

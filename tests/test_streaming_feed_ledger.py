@@ -26,6 +26,11 @@ def test_stream_in_pieces_with_late_posts_and_replay(spark, sf0001, tmp_path):
     feed_stream.start_feed_publish(file_stream(spark, incoming, posts.schema), edges, root, ckpt).awaitTermination()
     expected = feed.inbox(feed.post_store(posts), edges)
     assert rows_of(feed_stream.current_inbox(spark, root)) == rows_of(expected)
+    pruned_root, pruned_ckpt = str(tmp_path / "out2"), str(tmp_path / "ckpt2")
+    store_edges = feed_stream.edge_store(edges, str(tmp_path / "edges"), buckets=8)
+    feed_stream.start_feed_publish(file_stream(spark, incoming, posts.schema, max_files_per_trigger=1), store_edges,
+                                   pruned_root, pruned_ckpt, buckets=8).awaitTermination()
+    assert rows_of(feed_stream.current_inbox(spark, pruned_root)) == rows_of(expected)
     assert rows_of(feed_stream.current_store(spark, root)) == rows_of(feed.post_store(posts))
 
 

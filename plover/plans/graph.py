@@ -58,12 +58,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-6,
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5,
              max_rounds: int = 300) -> DataFrame:
     """``(uid, rank)``: the PageRank fixed point, dangling rank spread evenly, ranks summing to 1.
 
     Links run follower to followee; self-follows are dropped, but their users remain nodes.
-    Iterates until no rank changes by more than ``tol`` relative to itself.
+    Iterates until no rank changes by more than ``tol`` relative to itself; the distance
+    to the fixed point is then within about ``tol * damping / (1 - damping)``.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)

@@ -23,10 +23,19 @@ _NUMBER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+_JSON_SPACE = " \t\n\r"
+
+
 def parse_object(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one JSON object (white space around allowed), else null."""
+    """The text as a VARIANT when it is exactly one JSON object (white space around allowed), else null.
+
+    The parser stops after the first complete value, so text that does not end with the
+    object's closing brace (``{"a":1} x``) is refused explicitly.
+    """
     v = F.try_parse_json(text)
-    return F.when(F.json_object_keys(text).isNotNull() & v.isNotNull(), v)
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    framed = bare.startswith("{") & bare.endswith("}")
+    return F.when(framed & F.json_object_keys(text).isNotNull() & v.isNotNull(), v)
 
 
 def _path(name: str) -> str:

@@ -49,13 +49,15 @@ def _msgs(spark, values):
 
 def test_decoder_rules(spark):
     values = ['{bad', '', 'null', '[1]', '{"evnet_type":"x"}', None, '{}', '{"time":12,"evnet_type":"1"}',
-              ' {"longitude":"3.5","openid":"o"} ', '{"time":true}', '{"evnet_type":1.5}', '{"event_type":2}']
+              ' {"longitude":"3.5","openid":"o"} ', '{"time":true}', '{"evnet_type":1.5}', '{"event_type":2}',
+              '{"page":"p"} trailing', '\n\t{"page":"q"}\r\n']
     d = access.decode(_msgs(spark, values))
     acc = {r.offset: tuple(r[f] for f in access.RECORD_FIELDS) for r in access.records(d).collect()}
     assert acc == {6: (None, 0.0, 0.0, None, None, 0), 7: ("12", 0.0, 0.0, None, None, 1),
-                   8: (None, 3.5, 0.0, "o", None, 0), 11: (None, 0.0, 0.0, None, None, 0)}
+                   8: (None, 3.5, 0.0, "o", None, 0), 11: (None, 0.0, 0.0, None, None, 0),
+                   13: (None, 0.0, 0.0, None, "q", 0)}
     rej = sorted(r.offset for r in access.rejects(d).collect())
-    assert rej == [0, 1, 2, 3, 4, 5, 9, 10]
+    assert rej == [0, 1, 2, 3, 4, 5, 9, 10, 12]
 
 
 def test_encode_then_decode_round_trip(spark, sf001):

@@ -50,6 +50,10 @@ def salted_join(large: DataFrame, small: DataFrame, large_keys: str | list[str],
     either side by name; the result holds the columns of both sides.
     """
     lk, sk = _as_list(large_keys), _as_list(small_keys)
+    mismatched = [a for a, b in zip(lk, sk) if large.schema[a].dataType != small.schema[b].dataType]
+    if mismatched:
+        raise TypeError(f"salted_join needs keys of one type on both sides; cast {mismatched} first "
+                        "(the hot-key hashes of equal values differ across types)")
     hot = hot_keys(large, lk, share) if hot is None else hot
     cond = F.lit(True)
     if not hot:

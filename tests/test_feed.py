@@ -162,3 +162,12 @@ def test_no_followees_changes_nothing(spark):
     assert feed.follow_edges(reqs).count() == 0
     store = feed.post_store(_posts(spark, [(1, "B", 1, "x")]))
     assert feed.inbox(store, feed.follow_edges(reqs)).count() == 0
+
+
+def test_salted_join_refuses_keys_of_different_types(spark):
+    import pytest
+    from plover.operators.skew import salted_join
+    big = spark.createDataFrame([(1, "x")], "k int, v string")
+    small = spark.createDataFrame([(1, "y")], "k2 bigint, w string")
+    with pytest.raises(TypeError):
+        salted_join(big, small, "k", "k2", ["v"], hot=[])

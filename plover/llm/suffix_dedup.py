@@ -3,13 +3,14 @@
 A byte goes if a string of ``LENGTH`` bytes that covers it also starts anywhere else. Only
 strings that can repeat are sorted. Every string of that length has an anchor: the position of
 its smallest hashed ``GRAM``-byte substring. Equal strings have equal anchors, and consecutive
-strings mostly share one, so a document becomes a short list of segments (consecutive start
-positions with one anchor).
+strings mostly share one, so a document becomes a short list of segments: at most ``STEP``
+consecutive start positions with one anchor. All strings of a segment share a core, whose place
+beside the anchor is fixed.
 
-1. Segments are sorted by anchor text, then by their whole text. A segment that stands twice is
-   repeated throughout; one whose anchor stands once holds no repeated string.
+1. Segments are sorted by their core, then by their whole text. A segment that stands twice is
+   repeated throughout; one whose core stands once holds no repeated string.
 2. The start positions of the remaining segments, and of one witness for each repeated text
-   with the same anchor text, are sorted as single suffixes.
+   with the same core, are sorted as single suffixes.
 
 Both sorts work alike: sampled splitters range-partition the suffixes by their leading tokens,
 each bucket sorts locally by multikey quicksort, and neighbours are compared, across bucket
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import ranges, text_blocks, words_at
-from plover.session import checkpoint_dir
+from plover.session import save
 from plover.sources.tables import read_table
 
 LENGTH = 200
 GRAM = 32
+STEP = 57
 PIECE = 1 << 20
 INDEX_BITS = 21
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -84,22 +86,27 @@ def pieces(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 
 def segments(prints: Fingerprints, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of start positions with one anchor: row, first position, how many, anchor and text tokens."""
+    """Runs of start positions with one anchor: row, first position, how many, core and text tokens."""
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     prints.read(data)
     grams = prints.every(GRAM)
     low = np.uint64((1 << INDEX_BITS) - 1)
-    ranked = (mix(grams) & ~low) | np.arange(len(grams), dtype=np.uint64)
+    ranked = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
     anchor = (sliding_min(ranked, LENGTH - GRAM + 1) & low).astype(np.int64)
+    step = (anchor - np.arange(len(anchor))) // STEP
+    label = anchor * 256 + step
     for border in offsets[1:-1].tolist():
-        anchor[max(0, border - LENGTH + 1):border] = -1
-    change = np.flatnonzero(np.diff(anchor, prepend=-2))
-    count = np.diff(change, append=len(anchor))
-    held = anchor[change] >= 0
+        label[max(0, border - LENGTH + 1):border] = -1
+    change = np.flatnonzero(np.diff(label, prepend=-2))
+    count = np.diff(change, append=len(label))
+    held = label[change] >= 0
     start, count = change[held], count[held]
     row = np.searchsorted(offsets, start, side="right") - 1
-    return row, start - offsets[row], count, grams[anchor[start]], prints.at(start, count - 1 + LENGTH) ^ mix(count.astype(np.uint64))
+    anchor, ahead = anchor[start], step[start] * STEP
+    furthest = np.minimum(ahead + STEP - 1, LENGTH - GRAM)
+    core = prints.at(anchor - ahead, LENGTH - (furthest - ahead))
+    return row, start - offsets[row], count, core, prints.at(start, count - 1 + LENGTH)
 
 
 def _suffix_batch(ids, texts, at, count, lead, rest) -> pa.RecordBatch:
@@ -125,7 +132,7 @@ def _single_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         lists = batch.column(3)
         borders, packed = lists.offsets.to_numpy(), lists.flatten().to_numpy(zero_copy_only=False)
         borders = borders - borders[0]
-        for first, base, data, offsets in pieces(batch.column(2)):
+        for first, base, data, offsets in pieces(_unpacked(batch)):
             rows = np.arange(first, first + len(offsets) - 1)
             size = borders[rows + 1] - borders[rows]
             listed = packed[borders[rows[0]]:borders[rows[-1] + 1]]
@@ -195,7 +202,9 @@ def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
     schema = T.StructType([*suffixes.schema.fields, T.StructField("shared_", T.IntegerType()),
                            T.StructField("witness_", T.BooleanType()), T.StructField("edge_", T.IntegerType())])
     found = (suffixes.repartitionByRange(buckets, "lead_", "rest_", "id_", "at_").mapInArrow(_compare_bucket, schema)
-             .withColumn("bucket_", F.spark_partition_id()).checkpoint())
+             .withColumn("bucket_", F.spark_partition_id()))
+    tokens = [F.when(F.col("edge_") > 0, F.col(c)).alias(c) for c in ("lead_", "rest_")]
+    found = save(found.select("id_", "text_", "at_", "n_", *tokens, "shared_", "witness_", "edge_", "bucket_"))
     edges = found.where("edge_ > 0").select("bucket_", "edge_", "lead_", "rest_").orderBy("bucket_", "edge_").collect()
     fixes = {}
     for last, first in zip(edges, edges[1:]):
@@ -207,25 +216,47 @@ def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
     border = spark.createDataFrame([(*k, v) for k, v in fixes.items()], "bucket_ int, edge_ int, across_ int")
     return (found.join(F.broadcast(border), ["bucket_", "edge_"], "left")
             .withColumn("shared_", F.greatest("shared_", F.coalesce("across_", F.lit(0))))
-            .where("shared_ > 0").drop("bucket_", "edge_", "across_"))
+            .where("shared_ > 0").select("id_", "text_", "at_", "n_", "shared_", "witness_"))
+
+
+def short_hash(text: str):
+    return F.pmod(F.xxhash64(text), F.lit(32768)).cast("short").alias("text_")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    """Compress ``body_`` ahead of a shuffle; an empty text becomes null."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
+        for batch in batches:
+            bodies = [codec.compress(b, asbytes=True) if (b := x.as_buffer()) else None for x in batch.column("body_")]
+            at = batch.schema.names.index("body_")
+            yield batch.set_column(at, "body_", pa.array(bodies, pa.binary()))
+
+    return docs.withColumn("size_", F.coalesce(F.octet_length("body_"), F.lit(0))).mapInArrow(
+        run, T.StructType([*docs.schema.fields, T.StructField("size_", T.IntegerType())]))
+
+
+def _unpacked(batch: pa.RecordBatch) -> pa.Array:
+    codec = pa.Codec("zstd", 3)
+    return pa.array([codec.decompress(x.as_buffer(), size, asbytes=True) if size else b""
+                     for x, size in zip(batch.column("body_"), batch.column("size_").to_pylist())], pa.binary())
 
 
 def _keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Rows with a key of their own: the id and a hash of the text, so rows that share an id stay apart."""
-    return docs.select(F.col(id_column).alias("id_"), F.xxhash64(text).alias("text_"), F.col(text).cast("binary").alias("body_"))
+    """Rows with their id, text and a short hash of the text that tells rows with one id apart."""
+    return docs.select(F.col(id_column).alias("id_"), short_hash(text), F.col(text).cast("binary").alias("body_"))
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id_, text_, spans_)`` for rows with repeated strings; ``spans_`` lists (start, count) of their start positions."""
-    checkpoint_dir(docs.sparkSession)
     rows = _keyed(docs, id_column, text)
-    schema = T.StructType([rows.schema["id_"], *T._parse_datatype_string("text_ long, at_ long, n_ int, lead_ long, rest_ long").fields])
-    found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema)).checkpoint()
+    schema = T.StructType([rows.schema["id_"], *T._parse_datatype_string("text_ short, at_ long, n_ int, lead_ long, rest_ long").fields])
+    found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema))
     unsure = (found.where("shared_ = 1 or witness_").groupBy("id_", "text_")
               .agg(F.collect_list(F.expr("at_ * 256 + n_")).alias("unsure_")))
     on = [F.col("d.id_").eqNullSafe(F.col("u.id_")), F.col("d.text_") == F.col("u.text_")]
-    listed = (rows.alias("d").join(unsure.alias("u"), on)
-              .select("d.id_", "d.text_", "d.body_", "u.unsure_"))
+    listed = (_packed(rows).alias("d").join(unsure.alias("u"), on)
+              .select("d.id_", "d.text_", "d.body_", "u.unsure_", "d.size_"))
     single = repeated_suffixes(listed.mapInArrow(_single_suffixes, schema))
     return (found.unionByName(single).where("shared_ = 2").groupBy("id_", "text_")
             .agg(F.collect_list(F.struct("at_", "n_")).alias("spans_")))
@@ -245,32 +276,34 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans = batch.column("spans_")
         texts, runs = [], []
-        for body, listed in zip(batch.column("body_"), spans):
-            body, n = body.as_py() or b"", 0
+        for body, listed in zip(_unpacked(batch).to_pylist(), spans):
+            n = 0
             if listed.is_valid:
                 values = listed.values
                 body, n = _cut(body, values.field(0).to_numpy(), values.field(1).to_numpy().astype(np.int64))
             texts.append(body)
             runs.append(n)
-        names = [c for c in batch.schema.names if c not in ("body_", "spans_")]
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(texts, pa.binary()), pa.array(runs, pa.int64())],
-                                         [*names, "kept_", "runs_"])
+        others = [i for i, c in enumerate(batch.schema.names) if c not in ("body_", "size_", "spans_")]
+        yield pa.RecordBatch.from_arrays(
+            [*[batch.column(i) for i in others], batch.column("size_").cast(pa.int64()), pa.array(texts, pa.binary()), pa.array(runs, pa.int64())],
+            [*[batch.schema.names[i] for i in others], "n_bytes_", "kept_", "runs_"])
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row of ``docs``, its text replaced by ``kept_`` (bytes) and ``runs_``, the number of removed runs.
 
     A null text counts as empty. Texts shorter than ``LENGTH`` bytes never change. Repeated rows
-    are copies of each other, so all their long passages go. ``n_bytes_`` is the former length.
+    are copies of each other, so all their long passages go. Different texts under one id are told
+    apart by 15 bits of a hash. ``n_bytes_`` is the former length.
     """
     spans = repeated_spans(docs, id_column, text)
-    on = [F.col(f"d.{id_column}").eqNullSafe(F.col("s.id_")), F.xxhash64(f"d.{text}") == F.col("s.text_")]
-    others = [F.col(f"d.`{c}`") for c in docs.columns if c != text]
-    joined = docs.alias("d").join(spans.alias("s"), on, "left").select(
-        *others, F.coalesce(F.octet_length(f"d.{text}"), F.lit(0)).cast("long").alias("n_bytes_"),
-        F.col(f"d.{text}").cast("binary").alias("body_"), "s.spans_")
-    schema = T.StructType([*[f for f in joined.schema.fields if f.name not in ("body_", "spans_")],
-                           T.StructField("kept_", T.BinaryType()), T.StructField("runs_", T.LongType())])
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    rows = _packed(docs.select(*others, F.col(id_column).alias("id_"), short_hash(text), F.col(text).cast("binary").alias("body_")))
+    on = [F.col("d.id_").eqNullSafe(F.col("s.id_")), F.col("d.text_") == F.col("s.text_")]
+    joined = rows.alias("d").join(spans.alias("s"), on, "left").select("d.*", "s.spans_").drop("id_", "text_")
+    schema = T.StructType([*[f for f in joined.schema.fields if f.name not in ("body_", "size_", "spans_")],
+                           T.StructField("n_bytes_", T.LongType()), T.StructField("kept_", T.BinaryType()),
+                           T.StructField("runs_", T.LongType())])
     return joined.mapInArrow(_cut_rows, schema)
 
 

@@ -250,7 +250,8 @@ def _keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id_, text_, spans_)`` for rows with repeated strings; ``spans_`` lists (start, count) of their start positions."""
     rows = _keyed(docs, id_column, text)
-    schema = T.StructType([rows.schema["id_"], *T._parse_datatype_string("text_ short, at_ long, n_ int, lead_ long, rest_ long").fields])
+    schema = (T.StructType([rows.schema["id_"]]).add("text_", "short").add("at_", "long").add("n_", "integer")
+              .add("lead_", "long").add("rest_", "long"))
     found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema))
     unsure = (found.where("shared_ = 1 or witness_").groupBy("id_", "text_")
               .agg(F.collect_list(F.expr("at_ * 256 + n_")).alias("unsure_")))

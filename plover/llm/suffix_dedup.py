@@ -275,23 +275,25 @@ def _cut(body: bytes, at: np.ndarray, count: np.ndarray) -> tuple[bytes, int]:
 
 def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column("spans_")
-        texts, runs = [], []
-        for body, listed in zip(_unpacked(batch).to_pylist(), spans):
+        texts, whole, runs = [], [], []
+        for body, listed in zip(_unpacked(batch).to_pylist(), batch.column("spans_")):
             n = 0
             if listed.is_valid:
                 values = listed.values
                 body, n = _cut(body, values.field(0).to_numpy(), values.field(1).to_numpy().astype(np.int64))
             texts.append(body)
+            whole.append(body.decode("utf-8", "ignore"))
             runs.append(n)
         others = [i for i, c in enumerate(batch.schema.names) if c not in ("body_", "size_", "spans_")]
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(i) for i in others], batch.column("size_").cast(pa.int64()), pa.array(texts, pa.binary()), pa.array(runs, pa.int64())],
-            [*[batch.schema.names[i] for i in others], "n_bytes_", "kept_", "runs_"])
+            [*[batch.column(i) for i in others], batch.column("size_").cast(pa.int64()), pa.array(texts, pa.binary()),
+             pa.array(whole, pa.string()), pa.array(runs, pa.int64())],
+            [*[batch.schema.names[i] for i in others], "n_bytes_", "kept_", "kept_text_", "runs_"])
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row of ``docs``, its text replaced by ``kept_`` (bytes) and ``runs_``, the number of removed runs.
+    """Every row of ``docs``, its text replaced by ``kept_`` (bytes), ``kept_text_`` (without
+    characters cut in half) and ``runs_``, the number of removed runs.
 
     A null text counts as empty. Texts shorter than ``LENGTH`` bytes never change. Repeated rows
     are copies of each other, so all their long passages go. Different texts under one id are told
@@ -304,15 +306,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     joined = rows.alias("d").join(spans.alias("s"), on, "left").select("d.*", "s.spans_").drop("id_", "text_")
     schema = T.StructType([*[f for f in joined.schema.fields if f.name not in ("body_", "size_", "spans_")],
                            T.StructField("n_bytes_", T.LongType()), T.StructField("kept_", T.BinaryType()),
-                           T.StructField("runs_", T.LongType())])
+                           T.StructField("kept_text_", T.StringType()), T.StructField("runs_", T.LongType())])
     return joined.mapInArrow(_cut_rows, schema)
 
 
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text; characters cut in half go whole."""
-    kept = without_repeats(docs, id_column, text).withColumn(text, F.expr("try_validate_utf8(cast(kept_ as string))"))
-    halves = F.udf(lambda b: b.decode("utf-8", "ignore"), "string")
-    return kept.select(*[F.coalesce(F.col(text), halves("kept_")).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    kept = without_repeats(docs, id_column, text)
+    return kept.select(*[F.col("kept_text_").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
 def repeated_passages_job(spark: SparkSession, base: str) -> DataFrame:

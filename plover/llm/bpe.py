@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import ranges
+from plover.session import save
 from plover.sources.tables import read_table
 
 LEXICON_WORDS = 100_000
@@ -269,9 +270,18 @@ def count_words(docs: DataFrame, tokenizer: WordTokenizer, text: str) -> DataFra
 
 
 def build_lexicon(docs: DataFrame, tokenizer: WordTokenizer, text: str = "text", size: int = LEXICON_WORDS) -> bytes:
-    """Compile the ``size`` most frequent words of all texts."""
-    rows = count_words(docs, tokenizer, text).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [r.word for r in rows]
+    """Compile the most frequent words of all texts.
+
+    Words are taken by classes of similar frequency, as many whole classes as ``size`` words allow.
+    """
+    counts = save(count_words(docs, tokenizer, text).withColumn("class", F.floor(F.log2("n") * 8)))
+    room, lowest = size, None
+    for row in counts.groupBy("class").count().orderBy(F.desc("class")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        lowest = row["class"]
+    words = [] if lowest is None else [r.word for r in counts.where(F.col("class") >= lowest).select("word").collect()]
     return compile_lexicon(dict(zip([w.encode() for w in words], tokenizer.merge(words))))
 
 

@@ -68,11 +68,6 @@ def utc_day_of_millis(ms: Column) -> Column:
     return F.to_date(F.timestamp_millis(ms))
 
 
-def epoch_millis(ts: Column | None = None) -> Column:
-    """Epoch milliseconds of a timestamp column, or of the query's start time."""
-    return F.unix_millis(ts if ts is not None else F.current_timestamp())
-
-
 def wall_clock_millis(ts: Column) -> Column:
     """Epoch milliseconds of a TIMESTAMP_NTZ read as UTC wall-clock time (no session time zone involved)."""
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

@@ -1,36 +1,32 @@
 """Streaming ingestion of the access topic into Parquet, with a quarantine for rejects.
 
-Messages are decoded once per micro-batch and written by the Parquet file sink,
-partitioned by ``status``: ``status=accepted`` holds the six-field records and
-``status=rejected`` the raw key and value of messages the decoder refused. The
-file sink commits a batch to its metadata log only after its files are written,
-and the checkpoint records source progress after that, so a restart neither loses
-nor duplicates rows; readers of the folder (batch or streaming) see only committed
-files. A message repeated in the log is dropped by a watermarked de-duplication
-on ``(partition, offset)``, whose state is bounded by the watermark delay. A log
-delivers each partition in broker-time order, so a copy can only be missed (and a
-row dropped as late) if one partition lags the others by more than that delay.
+Each micro-batch is decoded once and written under its batch id. A row has ``status`` accepted,
+with the six-field record, or rejected, with the raw key and value. The checkpoint moves on only
+after a batch is written, and a replayed batch rewrites its own folder, so a restart neither
+loses nor repeats rows, however far a partition lags behind the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plover.plans.access import ACCESS_TOPIC, RECORD_FIELDS, decode
 from plover.session import scratch_path
-from plover.streaming.sources import table_stream, with_broker_time
+from plover.streaming.batches import prepare, read_batches, unseen, write_batch
+from plover.streaming.sources import table_stream
 
-DEDUP_DELAY = "1 day"
+ROWS = (T.StructType().add("partition", "integer").add("offset", "long").add("key", "string").add("value", "string")
+        .add("time", "string").add("longitude", "double").add("latitude", "double").add("openid", "string")
+        .add("page", "string").add("evnet_type", "integer").add("status", "string"))
 
 
-def ingest_rows(envelopes: DataFrame, topic: str = ACCESS_TOPIC, dedup_delay: str = DEDUP_DELAY) -> DataFrame:
-    """Decoded messages, one per ``(partition, offset)``, tagged ``accepted`` or ``rejected``."""
-    messages = (with_broker_time(envelopes.where(F.col("topic") == topic))
-                .withWatermark("broker_time", dedup_delay)
-                .dropDuplicatesWithinWatermark(["partition", "offset"]))
-    decoded = decode(messages)
-    ok = F.col("accepted")
+def ingest_rows(messages: DataFrame) -> DataFrame:
+    """Decoded messages tagged ``accepted`` or ``rejected``."""
+    decoded, ok = decode(messages), F.col("accepted")
     return decoded.select(
         "partition", "offset",
         F.when(~ok, F.col("key")).alias("key"), F.when(~ok, F.col("value")).alias("value"),
@@ -39,30 +35,33 @@ def ingest_rows(envelopes: DataFrame, topic: str = ACCESS_TOPIC, dedup_delay: st
 
 
 def start_access_ingest(envelopes: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None,
-                        topic: str = ACCESS_TOPIC, dedup_delay: str = DEDUP_DELAY):
-    return (ingest_rows(envelopes, topic, dedup_delay).writeStream
-            .format("parquet").partitionBy("status")
-            .option("path", sink_path).option("checkpointLocation", checkpoint)
+                        topic: str = ACCESS_TOPIC, then: Callable[[DataFrame, int], None] | None = None):
+    """Write the topic's messages batch by batch; ``then`` gets each batch's rows as written."""
+    spark = envelopes.sparkSession
+    prepare(spark, sink_path, ROWS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.where(F.col("topic") == topic)
+        write_batch(ingest_rows(unseen(messages, sink_path, batch_id, ROWS, ["partition"])), sink_path, batch_id)
+        if then:
+            then(read_batches(spark, sink_path, ROWS).where(F.col("batch_id") == batch_id), batch_id)
+
+    return (envelopes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_accepted(spark: SparkSession, sink_path: str) -> DataFrame:
-    return (spark.read.parquet(sink_path).where(F.col("status") == "accepted")
+    return (read_batches(spark, sink_path, ROWS).where(F.col("status") == "accepted")
             .select("partition", "offset", *RECORD_FIELDS))
 
 
 def read_rejected(spark: SparkSession, sink_path: str) -> DataFrame:
-    return (spark.read.parquet(sink_path).where(F.col("status") == "rejected")
+    return (read_batches(spark, sink_path, ROWS).where(F.col("status") == "rejected")
             .select("partition", "offset", "key", "value"))
 
 
-def run_access_ingest(spark: SparkSession, base: str) -> str:
-    """Ingest the whole topic table to completion; returns the sink folder."""
-    root = scratch_path(spark, "access_ingest")
-    query = start_access_ingest(table_stream(spark, base, "topic_messages"), f"{root}/sink", f"{root}/checkpoint")
-    query.awaitTermination()
-    return f"{root}/sink"
-
-
 def access_log_ingest_job(spark: SparkSession, base: str) -> DataFrame:
-    return read_accepted(spark, run_access_ingest(spark, base))
+    """Ingest the whole topic table to completion and return the accepted records."""
+    root = scratch_path(spark, "access_ingest")
+    start_access_ingest(table_stream(spark, base, "topic_messages"), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return read_accepted(spark, f"{root}/sink")

@@ -1,57 +1,43 @@
 """Continuous per-minute access counts per page on event time.
 
-Reads the ingested access records (the file sink of ``access_ingest``) as a stream
-and counts them in one-minute event-time windows, emitted in update mode: every
-micro-batch writes the windows whose counts changed under ``batch_id=<n>``, with
-overwrite, so a replayed batch rewrites its own folder. The current answer for a
-window is its row from the latest batch. The watermark bounds state and is generous
-(a day by default) so that records hours behind still count in their own window.
+Each micro-batch of the access ingestion writes the counts of its own records under its batch id;
+readers add them up. There is no state and no watermark: a record counts in its own minute however
+late it comes, and a wrong clock in one record touches no other.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from plover.plans.access import event_millis
+from plover.plans.access import events_per_minute
 from plover.session import scratch_path
-from plover.streaming.access_ingest import run_access_ingest
+from plover.streaming.access_ingest import start_access_ingest
+from plover.streaming.batches import prepare, read_batches, write_batch
+from plover.streaming.sources import table_stream
 
-LATENESS = "1 day"
+COUNTS = T.StructType().add("window_start", "timestamp").add("page", "string").add("events", "long")
 
 
-def minute_counts(recs: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    timed = event_millis(recs).withColumn("event_time", F.timestamp_millis("event_ms"))
-    return (timed.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "1 minute").alias("w"), "page")
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("w.start").alias("window_start"), "page", "events"))
+def start_minute_counts(envelopes: DataFrame, sink_path: str, counts_path: str, checkpoint: str, trigger: dict | None = None):
+    """Ingest access messages and keep their counts beside them."""
+    prepare(envelopes.sparkSession, counts_path, COUNTS)
 
+    def count(rows: DataFrame, batch_id: int) -> None:
+        write_batch(events_per_minute(rows.where(F.col("status") == "accepted")), counts_path, batch_id)
 
-def start_minute_counts(recs: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None,
-                        lateness: str = LATENESS):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-    return (minute_counts(recs, lateness).writeStream.outputMode("update")
-            .foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return start_access_ingest(envelopes, sink_path, checkpoint, trigger, then=count)
 
 
-def ingested_stream(spark: SparkSession, sink_path: str) -> DataFrame:
-    schema = spark.read.parquet(sink_path).schema
-    return spark.readStream.schema(schema).parquet(sink_path).where(F.col("status") == "accepted")
-
-
-def current_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """Latest count per window and page across the emitted updates."""
-    return (spark.read.parquet(out_path).groupBy("window_start", "page")
-            .agg(F.max_by("events", "batch_id").alias("events")))
+def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Count per window and page over all batches so far."""
+    return (read_batches(spark, counts_path, COUNTS).groupBy("window_start", "page")
+            .agg(F.sum("events").alias("events")))
 
 
 def access_events_per_minute_stream_job(spark: SparkSession, base: str) -> DataFrame:
-    sink = run_access_ingest(spark, base)
     root = scratch_path(spark, "minute_counts")
-    query = start_minute_counts(ingested_stream(spark, sink), f"{root}/updates", f"{root}/checkpoint")
+    query = start_minute_counts(table_stream(spark, base, "topic_messages"), f"{root}/sink", f"{root}/counts", f"{root}/checkpoint")
     query.awaitTermination()
-    return current_counts(spark, f"{root}/updates")
+    return current_counts(spark, f"{root}/counts")

@@ -1,3 +1,5 @@
+import datetime
+
 from plover.plans import access
 from plover.streaming import access_ingest, minute_counts
 from plover.streaming.sources import file_stream
@@ -37,3 +39,24 @@ def test_restart_neither_loses_nor_duplicates(spark, sf0001, tmp_path):
     keys_acc = {(r.partition, r.offset) for r in acc.collect()}
     keys_rej = {(r.partition, r.offset) for r in rej.collect()}
     assert not keys_acc & keys_rej
+
+
+MESSAGE = "topic string, partition int, offset long, key string, value string, timestamp timestamp_ntz"
+
+
+def message(partition, offset, day, millis="1767225600000"):
+    return ("access", partition, offset, "k", f'{{"time":"{millis}","page":"p"}}', datetime.datetime(2026, 1, day))
+
+
+def test_lagging_partitions_repeats_and_wrong_clocks_lose_nothing(spark, tmp_path):
+    """Made-up messages: one partition a month behind, lower offsets later, a far-future event time."""
+    parts = [[message(0, 5, 31), message(0, 6, 31, "253402300000000"), message(0, 5, 31)],
+             [message(1, 0, 1), message(1, 1, 1), message(0, 6, 31, "253402300000000")], [message(0, 2, 30)]]
+    incoming, sink, counts, checkpoint = (str(tmp_path / x) for x in ("in", "sink", "counts", "checkpoint"))
+    for rows in parts:
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(incoming)
+        stream = file_stream(spark, incoming, spark.read.parquet(incoming).schema)
+        minute_counts.start_minute_counts(stream, sink, counts, checkpoint).awaitTermination()
+    read = sorted((r.partition, r.offset) for r in access_ingest.read_accepted(spark, sink).collect())
+    assert read == [(0, 2), (0, 5), (0, 6), (1, 0), (1, 1)]
+    assert sorted(r.events for r in minute_counts.current_counts(spark, counts).collect()) == [1, 4]

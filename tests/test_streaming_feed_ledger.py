@@ -3,7 +3,8 @@ import pytest
 from plover.plans import feed
 from plover.sources import jdbc
 from plover.streaming import feed_stream
-from plover.streaming.offset_consumer import JdbcLedger, read_consumed, start_offset_consumer, start_positions
+from plover.streaming.batches import prepare
+from plover.streaming.offset_consumer import ENVELOPE_TYPE, JdbcLedger, consume_batch, read_consumed, start_offset_consumer, start_positions
 from plover.streaming.sources import file_stream
 from tests.oracle import assert_matches, rows_of
 
@@ -74,11 +75,11 @@ def test_failure_between_output_and_ledger_replays_cleanly(spark, tmp_path):
     class FailOnce(JdbcLedger):
         failed = False
 
-        def replace(self, rows):
+        def advance(self, ranges, group_id):
             if not FailOnce.failed:
                 FailOnce.failed = True
                 raise RuntimeError("simulated crash after the output was written")
-            super().replace(rows)
+            super().advance(ranges, group_id)
 
     flaky = FailOnce(spark, ledger.url)
     with pytest.raises(Exception):
@@ -88,3 +89,27 @@ def test_failure_between_output_and_ledger_replays_cleanly(spark, tmp_path):
     offsets = sorted(r.offset for r in read_consumed(spark, sink).collect())
     assert offsets == [1, 2, 3, 4, 5]
     assert [tuple(r)[3:] for r in ledger.read().collect()] == [(1, 6)]
+
+
+def test_replays_and_late_lower_offsets_keep_every_record(spark, tmp_path):
+    schema = "topic string, partition int, offset bigint, key string, value string"
+    sink, ledger = str(tmp_path / "sink"), JdbcLedger(spark, jdbc.embedded_url("ledger_replay"))
+    ledger.replace(spark.createDataFrame([("a", "g", 0, 0, 1), ("a", "other", 0, 0, 9)],
+                                         "topic string, group_id string, partition_id int, from_offset bigint, until_offset bigint"))
+    prepare(spark, sink, ENVELOPE_TYPE)
+    handle = consume_batch(sink, ledger, "g")
+    later, lower = (spark.createDataFrame([("a", 0, o, "k", "v") for o in offsets], schema) for offsets in ((3, 4, 5), (1, 2, 3)))
+    for batch, number in ((later, 0), (later, 0), (lower, 1), (lower, 1)):
+        handle(batch, number)
+    assert sorted(r.offset for r in read_consumed(spark, sink).collect()) == [1, 2, 3, 4, 5]
+    assert sorted(tuple(r) for r in ledger.read().collect()) == [("a", "g", 0, 3, 6), ("a", "other", 0, 0, 9)]
+
+
+def test_a_failed_update_leaves_the_whole_ledger(spark):
+    ledger = JdbcLedger(spark, jdbc.embedded_url("ledger_rollback"))
+    ledger.replace(spark.createDataFrame([("a", "g", 0, 0, 1)],
+                                         "topic string, group_id string, partition_id int, from_offset bigint, until_offset bigint"))
+    good = {"topic": "a", "partition": 0, "from_offset": 1, "until_offset": 5}
+    with pytest.raises(Exception):
+        ledger.advance([good, {**good, "topic": "x" * 300}], "g")
+    assert [tuple(r) for r in ledger.read().collect()] == [("a", "g", 0, 0, 1)]

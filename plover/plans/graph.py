@@ -1,6 +1,6 @@
 """Follow-graph analytics: connected communities and PageRank influence.
 
-Both are iterative. Each round is one join of the edge list with the current
+Ranks are iterative. Each round is one join of the edge list with the current
 per-node values and one aggregation by destination (combined map-side, so a user
 followed by a large share of everyone is reduced inside each task). Each round's
 result is checkpointed to reliable storage, which keeps lineage short and lets a
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.operators.components import connected_components
 from plover.operators.skew import hot_keys, salted_join
 from plover.plans.feed import follow_edges
 from plover.session import checkpoint_dir
@@ -25,45 +26,18 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("followee").alias("uid"))).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(uid, component)``: each node labelled with the smallest uid linked to it, ignoring direction.
-
-    Labels spread by minimum along edges in both directions, followed by a shortcut
-    step that adopts the label of one's label, until no label changes. Users linked to
-    a large share of all edges are salted in the label join (found once, up front).
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    links = edges.where(F.col("follower") != F.col("followee"))
-    both = (links.select(F.col("follower").alias("src"), F.col("followee").alias("dst"))
-            .unionByName(links.select(F.col("followee").alias("src"), F.col("follower").alias("dst")))
-            .distinct().checkpoint())
-    labels = graph_nodes(edges).select("uid", F.col("uid").alias("component")).checkpoint()
-    hot = hot_keys(both, "src")
-    for _ in range(max_rounds):
-        offered = (salted_join(both, labels, "src", "uid", spread_by=["dst"], hot=hot)
-                   .groupBy(F.col("dst").alias("uid")).agg(F.min("component").alias("offer")))
-        spread = (labels.join(offered, "uid", "left")
-                  .select("uid", F.least("component", F.coalesce("offer", "component")).alias("component")))
-        hop = spread.alias("a").join(spread.alias("b"), F.col("a.component") == F.col("b.uid"), "left")
-        shortcut = hop.select(F.col("a.uid").alias("uid"),
-                              F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component")))
-                              .alias("component"))
-        updated = shortcut.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("component", "old"), "uid")
-                   .where(F.col("component") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+def follow_components(edges: DataFrame) -> DataFrame:
+    """``(uid, component)``: each user labelled with the smallest uid linked to it, ignoring direction."""
+    found = connected_components(edges.select(F.col("follower").alias("a"), F.col("followee").alias("b")))
+    return found.withColumnRenamed("node", "uid")
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5,
-             max_rounds: int = 300) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5) -> DataFrame:
     """``(uid, rank)``: the PageRank fixed point, dangling rank spread evenly, ranks summing to 1.
 
     Links run follower to followee; self-follows are dropped, but their users remain nodes.
-    Iterates until no rank changes by more than ``tol`` relative to itself; the distance
+    Iterates until no rank changes by more than ``tol`` relative to itself, which the damping
+    guarantees to happen; the distance
     to the fixed point is then within about ``tol * damping / (1 - damping)``.
     """
     spark = edges.sparkSession
@@ -79,9 +53,10 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5,
     links = links.checkpoint()
     ranks = nodes.select("uid", "deg", F.lit(1.0 / n).alias("rank"))
     dangling = ranks.where("deg = 0").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
-        share = ranks.where("deg > 0").select(F.col("uid").alias("src"), (F.col("rank") / F.col("deg")).alias("s"))
-        incoming = links.join(share, "src").groupBy("dst").agg(F.sum("s").alias("inflow"))
+    hot = hot_keys(links, "src")
+    while True:
+        share = ranks.where("deg > 0").select(F.col("uid").alias("giver"), (F.col("rank") / F.col("deg")).alias("s"))
+        incoming = salted_join(links, share, "src", "giver", spread_by=["dst"], hot=hot).groupBy("dst").agg(F.sum("s").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
         updated = (ranks.join(incoming, ranks["uid"] == incoming["dst"], "left")
                    .select("uid", "deg",
@@ -102,7 +77,7 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def follow_components_job(spark: SparkSession, base: str) -> DataFrame:
-    return connected_components(_edges(spark, base))
+    return follow_components(_edges(spark, base))
 
 
 def influence_rank_job(spark: SparkSession, base: str) -> DataFrame:

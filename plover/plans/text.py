@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import split_tokens
-from plover.operators.sketches import misra_gries
 from plover.sources.tables import read_table
 from plover.sources.text import read_corpus
 
@@ -39,18 +38,15 @@ def top_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     return best.select(F.row_number().over(order).alias("rank"), "word", "count")
 
 
-def heavy_hitters(lines: DataFrame, share: float = 0.0075, counters: int = 2000) -> DataFrame:
+def heavy_hitters(lines: DataFrame, share: float = 0.0075, tracked: int = 10_000) -> DataFrame:
     """Words holding about ``share`` of all tokens or more, with estimated counts, in bounded memory.
 
-    A Misra-Gries summary with ``counters`` counters undercounts by at most
-    N / (counters + 1): 0.05% of the tokens with the defaults. Reporting estimates of
-    at least 0.75% of N then includes every word above 1% and no word below 0.5%,
-    and each estimate is within 0.05% of N of the true count.
+    One pass with a frequent-items sketch of at most ``tracked`` counters. Its estimates are off by
+    a few of the tokens per counter, far less than the gap between ``share`` and the 0.5% and 1%
+    that must stay out and in. At most ``1 / share`` words qualify.
     """
-    words = tokens(lines)
-    total = words.count()
-    summary = misra_gries(words, "word", counters)
-    return (summary.where(F.col("count") >= F.lit(share * total))
+    found = tokens(lines).agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {int(1 / share) + 1}, {tracked})").alias("top"))
+    return (found.select("total", F.inline("top")).where(F.col("count") >= F.lit(share) * F.col("total"))
             .select(F.col("item").alias("word"), F.col("count").cast("double").alias("count_est")))
 
 

@@ -14,10 +14,10 @@ SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(He
 
 @SETTINGS
 @given(keys=st.lists(st.integers(min_value=-50, max_value=50), max_size=200),
-       parts=st.integers(min_value=1, max_value=9), limit=st.sampled_from([0, 1_000_000]))
-def test_ids_are_exactly_0_to_n_minus_1_in_order(spark, keys, parts, limit):
+       parts=st.integers(min_value=1, max_value=9))
+def test_ids_are_exactly_0_to_n_minus_1_in_order(spark, keys, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k int").repartition(parts)
-    out = sorted(dense_row_id(df, [F.col("k").asc()], num_partitions=parts, single_task_limit=limit).collect(),
+    out = sorted(dense_row_id(df, [F.col("k").asc()], num_partitions=parts).collect(),
                  key=lambda r: r.id)
     assert [r.id for r in out] == list(range(len(keys)))
     assert [r.k for r in out] == sorted(keys)

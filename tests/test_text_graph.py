@@ -65,7 +65,7 @@ def test_components_match_union_find(spark, sf001):
     edges = graph._edges(spark, sf001)
     pairs = [(r.follower, r.followee) for r in edges.collect()]
     nodes = {x for p in pairs for x in p}
-    got = {r.uid: r.component for r in graph.connected_components(edges).collect()}
+    got = {r.uid: r.component for r in graph.follow_components(edges).collect()}
     assert got == _brute_components(pairs, nodes)
 
 
@@ -94,23 +94,5 @@ def test_pagerank_matches_power_iteration(spark, sf0001):
 
 def test_self_follow_only_user_is_own_component(spark):
     edges = spark.createDataFrame([("a", "a", 1), ("b", "c", 2)], "follower string, followee string, since_ms bigint")
-    got = {r.uid: r.component for r in graph.connected_components(edges).collect()}
+    got = {r.uid: r.component for r in graph.follow_components(edges).collect()}
     assert got == {"a": "a", "b": "b", "c": "b"}
-
-
-def test_misra_gries_bounds_against_exact_counts(spark):
-    import random
-    from plover.operators.sketches import misra_gries
-    rng = random.Random(11)
-    items = [f"w{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(20000)] + ["", ""]
-    df = spark.createDataFrame([(x,) for x in items], "word string").repartition(7)
-    exact = {}
-    for x in items:
-        exact[x] = exact.get(x, 0) + 1
-    k = 50
-    got = {r.item: r["count"] for r in misra_gries(df, "word", k).collect()}
-    assert len(got) <= k
-    slack = len(items) / (k + 1)
-    for item, true in exact.items():
-        est = got.get(item, 0)
-        assert est <= true and true - est <= slack

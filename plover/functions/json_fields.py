@@ -23,19 +23,21 @@ _NUMBER_KINDS = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_SPACE = " \t\n\r"
 
 
 def parse_object(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one JSON object (white space around allowed), else null.
 
-    The parser stops after the first complete value, so text that does not end with the
-    object's closing brace (``{"a":1} x``) is refused explicitly.
+    The parser stops after the first complete value and ignores what follows. The text is
+    therefore read as the first element of an array that a hash of the text ends: anything
+    after the object leaves the hash in another place or out of the array.
     """
-    v = F.try_parse_json(text)
-    bare = F.btrim(text, F.lit(_JSON_SPACE))
-    framed = bare.startswith("{") & bare.endswith("}")
-    return F.when(framed & F.json_object_keys(text).isNotNull() & v.isNotNull(), v)
+    seal = F.xxhash64(text)
+    v = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    sealed = F.try_variant_get(v, "$[1]", "bigint") == seal
+    return F.when(F.btrim(text, F.lit(_JSON_SPACE)).startswith("{") & sealed, F.variant_get(v, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -70,7 +72,7 @@ def double_field(obj: Column, name: str) -> tuple[Column, Column]:
     as_text = F.try_variant_get(obj, _path(name), "string")
     value = (F.when(_missing(k), F.lit(0.0))
              .when(k.rlike(_NUMBER_KINDS), F.try_variant_get(obj, _path(name), "double"))
-             .when(k == F.lit("STRING"), as_text.try_cast("double")))
+             .when((k == F.lit("STRING")) & as_text.rlike(_DECIMAL_TEXT), F.trim(as_text).try_cast("double")))
     return value, value.isNotNull()
 
 
@@ -81,7 +83,3 @@ def int_field(obj: Column, name: str) -> tuple[Column, Column]:
              .when(k.rlike(_INTEGER_KINDS), F.try_variant_get(obj, _path(name), "int"))
              .when((k == F.lit("STRING")) & as_text.rlike(_INTEGER_TEXT), F.trim(as_text).try_cast("int")))
     return value.cast("int"), value.isNotNull()
-
-
-def object_keys(text: Column) -> Column:
-    return F.json_object_keys(text)

@@ -21,6 +21,8 @@ from plover.sources.tables import read_table
 ACCESS_TOPIC = "access"
 RECORD_FIELDS = ["time", "longitude", "latitude", "openid", "page", "evnet_type"]
 LATE_AFTER_MS = 600_000
+#: Event times outside the years 1 to 9999 are no calendar times.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def access_messages(messages: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
@@ -32,6 +34,16 @@ def access_messages(messages: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame
     return messages.where(F.col("topic") == topic).distinct()
 
 
+def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPIC) -> DataFrame:
+    """Accepted records with only ``fields``, one per ``(partition, offset)``.
+
+    Messages are decoded where they are read, so repeats are removed from a few narrow columns
+    and no message text is shuffled.
+    """
+    decoded = decode(messages.where(F.col("topic") == topic)).where("accepted")
+    return decoded.select("partition", "offset", *fields).distinct()
+
+
 def _decoded_struct(obj: Column) -> Column:
     time, time_ok = text_field(obj, "time")
     lon, lon_ok = double_field(obj, "longitude")
@@ -72,9 +84,9 @@ def encode(recs: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
 
 
 def event_millis(recs: DataFrame) -> DataFrame:
-    """Records whose time is the decimal text of an integer, with it as ``event_ms``."""
+    """Records whose time is the decimal text of an integer within the calendar, with it as ``event_ms``."""
     ms = F.when(F.col("time").rlike(r"^[+-]?[0-9]+$"), F.col("time").try_cast("bigint"))
-    return recs.withColumn("event_ms", ms).where(F.col("event_ms").isNotNull())
+    return recs.withColumn("event_ms", ms).where(F.col("event_ms").between(FIRST_MS, LAST_MS))
 
 
 def page_counts(recs: DataFrame) -> DataFrame:
@@ -105,9 +117,9 @@ def distinct_visitors_approx(recs: DataFrame, lg_k: int = 14) -> DataFrame:
         "page", F.hll_sketch_estimate("sketch").cast("double").alias("visitors_est"))
 
 
-def late_events(decoded: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
+def late_events(recs: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
     """Broker time minus event time per record, summarised per partition."""
-    timed = event_millis(decoded.where("accepted"))
+    timed = event_millis(recs)
     delay = wall_clock_millis(F.col("timestamp")) - F.col("event_ms")
     return (timed.select("partition", delay.alias("delay"))
             .groupBy("partition").agg(F.count(F.lit(1)).alias("records"),
@@ -125,6 +137,10 @@ def _decoded(spark: SparkSession, base: str) -> DataFrame:
     return decode(access_messages(read_table(spark, base, "topic_messages")))
 
 
+def _records(spark: SparkSession, base: str, *fields: str) -> DataFrame:
+    return distinct_records(read_table(spark, base, "topic_messages"), *fields)
+
+
 def access_reject_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
     return rejects(_decoded(spark, base))
 
@@ -141,19 +157,19 @@ def access_event_publish_job(spark: SparkSession, base: str, bootstrap_servers:
 
 
 def access_page_counts_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_counts(records(_decoded(spark, base)))
+    return page_counts(_records(spark, base, "page", "evnet_type", "openid"))
 
 
 def access_daily_visitors_job(spark: SparkSession, base: str) -> DataFrame:
-    return daily_visitors(records(_decoded(spark, base)))
+    return daily_visitors(_records(spark, base, "time", "openid"))
 
 
 def access_distinct_visitors_approx_job(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_visitors_approx(records(_decoded(spark, base)))
+    return distinct_visitors_approx(_records(spark, base, "page", "openid"))
 
 
 def access_late_events_job(spark: SparkSession, base: str) -> DataFrame:
-    return late_events(_decoded(spark, base))
+    return late_events(_records(spark, base, "timestamp", "time"))
 
 
 # Expected-result SQL (DuckDB dialect).

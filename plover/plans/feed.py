@@ -26,13 +26,13 @@ INBOX_DEPTH = 2
 
 
 def post_store(posts: DataFrame) -> DataFrame:
-    """``(post_key, author, ts_ms, content)``: one row per key, the latest request winning."""
-    keyed = posts.select(composite_key(F.col("uid"), F.col("ts_ms")).alias("post_key"),
-                         "post_seq", "uid", "ts_ms", "content")
-    return (keyed.groupBy("post_key")
-            .agg(F.max(F.struct("post_seq", "uid", "ts_ms", "content")).alias("p"))
-            .select("post_key", F.col("p.uid").alias("author"), F.col("p.ts_ms").alias("ts_ms"),
-                    F.col("p.content").alias("content")))
+    """``(post_key, author, ts_ms, content)``: one row per key, the latest request winning.
+
+    Grouping by the key's two parts lets a filter on the author reach the scan.
+    """
+    newest = posts.groupBy("uid", "ts_ms").agg(F.max(F.struct("post_seq", "content")).alias("p"))
+    return newest.select(composite_key(F.col("uid"), F.col("ts_ms")).alias("post_key"), F.col("uid").alias("author"),
+                         "ts_ms", F.col("p.content").alias("content"))
 
 
 def follow_edges(requests: DataFrame) -> DataFrame:
@@ -105,8 +105,7 @@ def timeline(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH, hot:
     """Every reader's home page: pointers resolved to content, by author then newest first.
 
     The content travels with each author's newest posts through the fan-out join, so
-    freshly computed pointers need no second lookup; stored pointers go through
-    ``resolve_pointers``.
+    freshly computed pointers need no second lookup; ``stored_timeline`` serves stored pointers.
     """
     return number_pages(inbox(store, edges, depth, with_content=True, hot=hot))
 
@@ -196,11 +195,17 @@ def user_posts_substring(store: DataFrame, uid: str) -> DataFrame:
             .select("post_key", "author", "content"))
 
 
-def home_page(store: DataFrame, edges: DataFrame, reader: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    """One reader's timeline; the reader filter is applied to the edges before any join,
+def home_pointers(store: DataFrame, edges: DataFrame, reader: str, depth: int = INBOX_DEPTH) -> DataFrame:
+    """One reader's received posts; only the reader's edges and the followees' posts are read,
     and one reader's edges name each followee once, so no key is hot."""
     mine = edges.where(F.col("follower") == F.lit(reader))
-    return timeline(store, mine, depth, hot=[]).drop("reader")
+    theirs = store.join(mine.select(F.col("followee").alias("author")), "author", "left_semi")
+    return inbox(theirs, mine, depth, with_content=True, hot=[])
+
+
+def home_page(store: DataFrame, edges: DataFrame, reader: str, depth: int = INBOX_DEPTH) -> DataFrame:
+    """One reader's timeline."""
+    return number_pages(home_pointers(store, edges, reader, depth)).drop("reader")
 
 
 # Jobs over the tables under ``base``.
@@ -245,6 +250,25 @@ def backfill_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:
     return backfill_stamps(_store(spark, base), _edges(spark, base))
 
 
+def stored_timeline(inbox_rows: DataFrame, content: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
+    """Every reader's home page from stored pointers and posts.
+
+    Each cell keeps its ``depth`` newest versions; a pointer whose post is gone gives no row. Only
+    pointers are numbered, the content joins them last.
+    """
+    newest = top_k_per_group(inbox_rows, ["reader", "author"], [F.col("version").desc()], depth)
+    kept = salted_join(newest.select("reader", "author", "version", "post_key"),
+                       content.select(F.col("post_key").alias("stored_key")), "post_key", "stored_key", spread_by=["reader"])
+    numbered = row_number_within(kept.select("reader", "author", "version", "post_key"), ["reader"],
+                                 [F.col("author").asc(), F.col("version").desc()])
+    return salted_join(numbered, content.select(F.col("post_key").alias("stored_key"), "content"), "post_key", "stored_key",
+                       spread_by=["reader"]).select("reader", "pos", "author", "post_key", "version", "content")
+
+
+def feed_timeline_from_store_job(spark: SparkSession, base: str) -> DataFrame:
+    return stored_timeline(read_table(spark, base, "inbox_store"), read_table(spark, base, "content_store"))
+
+
 def feed_timeline_job(spark: SparkSession, base: str) -> DataFrame:
     return timeline(_store(spark, base), _edges(spark, base), hot=_hot(spark, base))
 
@@ -379,3 +403,11 @@ FROM (SELECT post_seq, post_key, content, max(post_seq) OVER (PARTITION BY post_
       FROM (SELECT DISTINCT post_seq, uid || '_' || CAST(ts_ms AS VARCHAR) AS post_key, content FROM posts) d) x
 WHERE post_seq <> winner_seq
 """
+
+STORED_TIMELINE_SQL = """
+WITH newest AS (
+  SELECT *, row_number() OVER (PARTITION BY reader, author ORDER BY version DESC) AS age FROM inbox_store)
+SELECT reader, CAST(row_number() OVER (PARTITION BY reader ORDER BY author, version DESC) AS INTEGER) AS pos,
+       author, post_key, version, content
+FROM newest JOIN content_store USING (post_key) WHERE age <= 2
+"""

@@ -15,11 +15,13 @@ bounded by the dimension times the group domain rather than by the fact table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.functions.scalars import greeting, register_greeting
+from plover.functions.scalars import register_greeting
 from plover.operators.row_id import dense_row_id
 from plover.session import scratch_path
 from plover.sources import jdbc
@@ -81,40 +83,42 @@ def export_report(report: DataFrame, url: str, table: str, properties: dict | No
     return rows
 
 
-def _warehouse(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    register_catalog(spark, base, WAREHOUSE_DB, WAREHOUSE_TABLES)
-    return {name: spark.table(f"{WAREHOUSE_DB}.{name}") for name in WAREHOUSE_TABLES}
+def _warehouse(spark: SparkSession, base: str, database: str | None = None) -> dict[str, DataFrame]:
+    """The warehouse tables of ``database``; by default of a database of its own for each ``base``."""
+    database = database or f"{WAREHOUSE_DB}_{hashlib.sha256(base.encode()).hexdigest()[:12]}"
+    register_catalog(spark, base, database, WAREHOUSE_TABLES)
+    return {name: spark.table(f"`{database}`.`{name}`") for name in WAREHOUSE_TABLES}
 
 
 def report_aid_by_town_job(spark: SparkSession, base: str, url: str | None = None,
-                           properties: dict | None = None) -> DataFrame:
-    tables = _warehouse(spark, base)
+                           properties: dict | None = None, database: str | None = None) -> DataFrame:
+    tables = _warehouse(spark, base, database)
     report = kept(aid_by_town(tables["towns"], tables["aid_records"]))
     export_report(report, url or jdbc.embedded_url(), AID_BY_TOWN_TABLE, properties)
     return report
 
 
 def report_household_profile_job(spark: SparkSession, base: str, url: str | None = None,
-                                 properties: dict | None = None) -> DataFrame:
-    tables = _warehouse(spark, base)
+                                 properties: dict | None = None, database: str | None = None) -> DataFrame:
+    tables = _warehouse(spark, base, database)
     report = kept(household_profile(tables["towns"], tables["households"]))
     export_report(report, url or jdbc.embedded_url(), HOUSEHOLD_PROFILE_TABLE, properties)
     return report
 
 
 def report_town_village_job(spark: SparkSession, base: str, url: str | None = None,
-                            properties: dict | None = None) -> DataFrame:
-    tables = _warehouse(spark, base)
+                            properties: dict | None = None, database: str | None = None) -> DataFrame:
+    tables = _warehouse(spark, base, database)
     report = kept(town_village(tables["towns"], tables["villages"]))
     export_report(report, url or jdbc.embedded_url(), TOWN_VILLAGE_TABLE, properties)
     return report
 
 
 def warehouse_report_export_job(spark: SparkSession, base: str, url: str | None = None,
-                                properties: dict | None = None) -> DataFrame:
+                                properties: dict | None = None, database: str | None = None) -> DataFrame:
     """Build and export the three reports in turn; one row per exported table with its row count."""
     url = url or jdbc.embedded_url()
-    tables = _warehouse(spark, base)
+    tables = _warehouse(spark, base, database)
     built = [
         (AID_BY_TOWN_TABLE, aid_by_town(tables["towns"], tables["aid_records"])),
         (HOUSEHOLD_PROFILE_TABLE, household_profile(tables["towns"], tables["households"])),
@@ -247,10 +251,6 @@ def village_household_consistency_job(spark: SparkSession, base: str) -> DataFra
     return village_household_consistency(read_table(spark, base, "villages"), read_table(spark, base, "households"))
 
 
-def town_greetings(towns: DataFrame) -> DataFrame:
-    return towns.select("town_code", "name", greeting(F.col("name")).alias("greeting"))
-
-
 def greeting_udf_job(spark: SparkSession, base: str) -> DataFrame:
     """Greet every town through the SQL-registered function."""
     register_greeting(spark)

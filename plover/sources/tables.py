@@ -17,18 +17,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def register_catalog(spark: SparkSession, base: str, database: str, names: list[str]) -> None:
     """Expose tables under ``database.name`` so jobs read them by qualified catalog name.
 
-    The tables are external: they point at the files under ``base`` and own no data.
-    Registering again with another base repoints them.
+    A table that exists stays as it is, with its own rows. Missing ones are created as external
+    tables over the files under ``base`` and own no data.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name in names:
         path = table_path(base, name).replace("'", "\\'")
-        qualified = f"`{database}`.`{name}`"
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
 
 
 def append_parquet(df: DataFrame, path: str, files: int | None = None) -> None:

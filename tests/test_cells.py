@@ -91,3 +91,21 @@ def test_range_and_substring_edges(spark):
     assert sorted(r.row_key for r in cells.key_range(puts, "1001_", "1001|").collect()) == ["1001_5", "1001a_5"]
     assert sorted(r.row_key for r in cells.key_substring(puts, "1001_").collect()) == ["1001_5", "21001_5"]
     assert [r.row_key for r in cells.key_substring(puts, "ab_").collect()] == ["AB_5"]
+
+
+def test_row_gets_agree_with_plain_python(spark):
+    """Random writes to few cells, so that versions, ties and missing rows occur."""
+    import random
+    rng = random.Random(4)
+    puts = [(n, "student", rng.choice("abc"), rng.choice(["cf", "ext"]), rng.choice("xy"), rng.randrange(6), str(n)) for n in range(120)]
+    frame = spark.createDataFrame(puts, "put_seq long, table_name string, row_key string, family string, qualifier string, ts long, value string")
+    frame = frame.withColumn("value", F.col("value").cast("binary"))
+    keys = spark.createDataFrame([("a",), ("b",), ("missing",), ("a",)], "row_key string")
+    versions = {}
+    for seq, _, row, family, qualifier, ts, value in puts:
+        if row in "ab":
+            versions.setdefault((row, family, qualifier), {})[ts] = value
+    newest = {(row, q, str(v[max(v)])) for (row, family, q), v in versions.items() if family == "cf"}
+    assert {(r.row_key, r.qualifier, r.value) for r in cells.row_get(frame, "student", keys, "cf").collect()} == newest
+    kept = sorted((row, family, q, ts, v[ts]) for (row, family, q), v in versions.items() for ts in sorted(v)[-2:])
+    assert sorted(tuple(r) for r in cells.row_get_versions(frame, "student", keys, 2).collect()) == kept

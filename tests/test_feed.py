@@ -5,6 +5,7 @@ from plover.plans import feed
 from tests.oracle import assert_matches
 
 CASES = [
+    (feed.feed_timeline_from_store_job, feed.STORED_TIMELINE_SQL),
     (feed.post_content_store_job, feed.STORE_SQL),
     (feed.feed_follow_job, feed.FEED_FOLLOW_SQL),
     (feed.feed_publish_job, feed.FEED_PUBLISH_SQL),

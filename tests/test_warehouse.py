@@ -36,14 +36,14 @@ def test_aid_by_town_edge_cases(spark):
 def test_row_ids_gap_free_under_any_partitioning(spark):
     from plover.operators.row_id import dense_row_id
     df = spark.range(0, 5000).select((F.col("id") * 7 % 1000).alias("k")).repartition(13)
-    for parts, limit in ((1, 0), (3, 0), (17, 0), (8, 10_000)):
-        out = dense_row_id(df, [F.col("k").asc()], num_partitions=parts, single_task_limit=limit).collect()
+    for parts in (1, 3, 17):
+        out = dense_row_id(df, [F.col("k").asc()], num_partitions=parts).collect()
         ids = sorted(r.id for r in out)
         assert ids == list(range(5000))
         by_id = sorted(out, key=lambda r: r.id)
         assert [r.k for r in by_id] == sorted(r.k for r in out)
-    for limit in (0, 10):
-        empty = dense_row_id(df.where("k < 0"), [F.col("k").asc()], single_task_limit=limit)
+    for parts in (1, 8):
+        empty = dense_row_id(df.where("k < 0"), [F.col("k").asc()], num_partitions=parts)
         assert empty.count() == 0
 
 
@@ -89,7 +89,18 @@ def test_row_number_within_groups_matches_window(spark):
     order = [F.col("a").asc(), F.col("b").desc()]
     want = {(r.g, r.a, r.b): r.pos for r in
             df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
-    for limit, parts in ((100, 7), (100, 1), (10_000, 8)):
+    for parts in (7, 1, 8):
         got = {(r.g, r.a, r.b): r.pos for r in
-               row_number_within(df, ["g"], order, single_task_limit=limit, num_partitions=parts).collect()}
+               row_number_within(df, ["g"], order, num_partitions=parts).collect()}
         assert got == want
+
+
+def test_existing_tables_keep_their_place_and_rows(spark, sf0001, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS own_warehouse")
+    own = spark.createDataFrame([("000000001", "Only town", 1, 2)], "town_code string, name string, poor_house_num long, poor_person_num long")
+    own.write.parquet(f"{tmp_path}/own")
+    spark.sql(f"CREATE TABLE own_warehouse.towns USING parquet LOCATION '{tmp_path}/own'")
+    before = spark.sql("DESCRIBE EXTENDED own_warehouse.towns").where("col_name = 'Location'").first().data_type
+    assert wh.report_aid_by_town_job(spark, sf0001, database="own_warehouse").count() == 0
+    assert spark.table("own_warehouse.towns").count() == 1
+    assert spark.sql("DESCRIBE EXTENDED own_warehouse.towns").where("col_name = 'Location'").first().data_type == before

@@ -62,9 +62,9 @@ def chosen_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
         if 1 << len(reach) > count:
             raise ValueError("some messages answer each other in a circle")
         reach.append(rising.select("tree", "message", "up"))
-        step = (step.alias("s").join(step.alias("u"), _same("s", "u", "up"), "left")
-                .select("s.tree", "s.message", "u.up", (F.col("s.total") + F.coalesce("u.total", F.lit(0.0))).alias("total"))
-                .checkpoint())
+        further = (rising.alias("s").join(step.alias("u"), _same("s", "u", "up"))
+                   .select("s.tree", "s.message", "u.up", (F.col("s.total") + F.col("u.total")).alias("total")))
+        step = step.where("up is null").unionByName(further).checkpoint()
     leaves = (step.alias("s").join(parents.alias("p"), _same("s", "p", "message"), "left_anti"))
     if branches is not None:
         best = Window.partitionBy("tree").orderBy(F.desc("total"), "message")

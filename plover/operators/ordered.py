@@ -76,3 +76,27 @@ def rank_in_time(rows: DataFrame, group: list[str], time: str, out: str = "idx",
     inside = F.row_number().over(Window.partitionBy(*group, "_b").orderBy(time))
     return (bucketed.withColumn("_inside", inside).join(before, [*group, "_b"])
             .select(*cols, (F.col("_before") + F.col("_inside")).cast("bigint").alias(out)))
+
+
+def latest_until(events: DataFrame, probes: DataFrame, group: list[str], event_time: str,
+                 probe_time: str, out: str = "latest") -> DataFrame:
+    """Each probe row with the newest event of its group at or before its time, as a struct.
+
+    The struct holds ``event_time`` and then the other event columns, which also break ties (the
+    greatest wins, null lowest); it is null where there is no such event. As in ``count_earlier``,
+    earlier days come from one row per group and day, so a large group is spread over its days.
+    """
+    others = [c for c in events.columns if c not in (*group, event_time)]
+    marks = events.select(*group, F.col(event_time).alias("_t"), F.struct(event_time, *others).alias("_event"),
+                          F.lit(True).alias("_is_event"))
+    asked = probes.select("*", F.col(probe_time).alias("_t"), F.lit(False).alias("_is_event"))
+    both = asked.unionByName(marks, allowMissingColumns=True).withColumn("_day", F.to_date("_t"))
+
+    per_day = both.groupBy(*group, "_day").agg(F.max("_event").alias("_event"))
+    running = Window.partitionBy(*group).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select(*group, "_day", F.max("_event").over(running).alias("_before"))
+    same_day = (Window.partitionBy(*group, "_day").orderBy("_t")
+                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    found = both.withColumn("_inside", F.max("_event").over(same_day)).where(~F.col("_is_event"))
+    return (found.join(before, [*group, "_day"])
+            .select(*probes.columns, F.coalesce("_inside", "_before").alias(out)))

@@ -9,18 +9,19 @@ The same transforms serve the batch jobs here and the streaming jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import wall_clock_millis
 from plover.functions.json_fields import double_field, int_field, parse_object, text_field
-from plover.session import scratch_path
+from plover.session import save, scratch_path
 from plover.sources.messages import publish
 from plover.sources.tables import read_table
 
 ACCESS_TOPIC = "access"
 RECORD_FIELDS = ["time", "longitude", "latitude", "openid", "page", "evnet_type"]
 LATE_AFTER_MS = 600_000
+SESSION_PAUSE_MS = 1_800_000
 #: Event times outside the years 1 to 9999 are no calendar times.
 FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
@@ -83,10 +84,14 @@ def encode(recs: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame:
                        F.to_json(F.struct(*RECORD_FIELDS)).alias("value"))
 
 
+def integer_time() -> Column:
+    """The record's time where it is the decimal text of a 64-bit integer, else null."""
+    return F.when(F.col("time").rlike(r"^[+-]?[0-9]+\z"), F.col("time").try_cast("bigint"))
+
+
 def event_millis(recs: DataFrame) -> DataFrame:
     """Records whose time is the decimal text of an integer within the calendar, with it as ``event_ms``."""
-    ms = F.when(F.col("time").rlike(r"^[+-]?[0-9]+$"), F.col("time").try_cast("bigint"))
-    return recs.withColumn("event_ms", ms).where(F.col("event_ms").between(FIRST_MS, LAST_MS))
+    return recs.withColumn("event_ms", integer_time()).where(F.col("event_ms").between(FIRST_MS, LAST_MS))
 
 
 def page_counts(recs: DataFrame) -> DataFrame:
@@ -133,6 +138,28 @@ def events_per_minute(recs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
+    """Visits: each visitor's events with no pause longer than ``pause_ms``.
+
+    Events in one slot of ``pause_ms`` always share a visit, so they are reduced to one row per
+    visitor and slot before the slots are chained. However busy a visitor is, its window holds one
+    row per slot of time. Records without a visitor or an integer time are left out.
+    """
+    ms, width = F.col("ms"), F.lit(pause_ms)
+    slot = F.expr(f"ms div {pause_ms}") - F.when(ms % width < 0, 1).otherwise(0)
+    timed = recs.select("openid", "page", integer_time().alias("ms")).where("openid IS NOT NULL AND ms IS NOT NULL")
+    visited = save(timed.groupBy("openid", slot.alias("slot"), "page").agg(
+        F.min("ms").alias("low"), F.max("ms").alias("high"), F.count(F.lit(1)).alias("n")))
+
+    in_time = Window.partitionBy("openid").orderBy("slot")
+    slots = visited.groupBy("openid", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    pause = F.col("low").cast("decimal(20,0)") - F.lag("high").over(in_time).cast("decimal(20,0)")
+    opened = slots.withColumn("opens", F.when(F.coalesce(pause > pause_ms, F.lit(True)), F.col("low")))
+    starts = opened.select("openid", "slot", F.last("opens", ignorenulls=True).over(in_time).alias("start_ms"))
+    return (visited.join(starts, ["openid", "slot"]).groupBy("openid", "start_ms")
+            .agg(F.max("high").alias("end_ms"), F.sum("n").alias("events"), F.countDistinct("page").alias("pages")))
+
+
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
     return decode(access_messages(read_table(spark, base, "topic_messages")))
 
@@ -172,6 +199,10 @@ def access_late_events_job(spark: SparkSession, base: str) -> DataFrame:
     return late_events(_records(spark, base, "timestamp", "time"))
 
 
+def access_sessions_job(spark: SparkSession, base: str) -> DataFrame:
+    return sessions(_records(spark, base, "openid", "page", "time"))
+
+
 # Expected-result SQL (DuckDB dialect).
 
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
@@ -242,3 +273,12 @@ ACCESS_DISTINCT_VISITORS_EXACT_SQL = f"""
 SELECT page, CAST(count(DISTINCT openid) AS DOUBLE) AS visitors_est FROM {ACCESS_ACCEPTED_SQL}
 WHERE page IS NOT NULL GROUP BY page
 """
+
+ACCESS_SESSIONS_SQL = f"""
+SELECT openid, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS events, count(DISTINCT page) AS pages
+FROM (SELECT *, sum(opens) OVER (PARTITION BY openid ORDER BY event_ms) AS visit
+      FROM (SELECT *, CASE WHEN event_ms - lag(event_ms) OVER (PARTITION BY openid ORDER BY event_ms) <= 1800000
+                           THEN 0 ELSE 1 END AS opens
+            FROM {_TIMED} WHERE openid IS NOT NULL) o) v
+GROUP BY openid, visit
+"""

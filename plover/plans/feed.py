@@ -35,12 +35,26 @@ def post_store(posts: DataFrame) -> DataFrame:
                          "ts_ms", F.col("p.content").alias("content"))
 
 
+def _named_pairs(requests: DataFrame) -> DataFrame:
+    return (requests.select(F.col("uid").alias("follower"), F.explode("followees").alias("followee"), "ts_ms")
+            .where(F.col("followee").isNotNull()))
+
+
 def follow_edges(requests: DataFrame) -> DataFrame:
     """``(follower, followee, since_ms)``: distinct pairs, since the first request naming them."""
-    pairs = requests.select(F.col("uid").alias("follower"),
-                            F.explode("followees").alias("followee"), "ts_ms")
-    return (pairs.where(F.col("followee").isNotNull())
-            .groupBy("follower", "followee").agg(F.min("ts_ms").alias("since_ms")))
+    return _named_pairs(requests).groupBy("follower", "followee").agg(F.min("ts_ms").alias("since_ms"))
+
+
+def remaining_edges(requests: DataFrame, unfollows: DataFrame) -> DataFrame:
+    """The edges left after unfollow requests (rows like follow requests).
+
+    A pair counts from its first follow since the last unfollow; at equal times the unfollow comes first.
+    """
+    pair = ["follower", "followee"]
+    left = _named_pairs(unfollows).groupBy(*pair).agg(F.max("ts_ms").alias("left_ms"))
+    follows = _named_pairs(requests).distinct().join(left, pair, "left")
+    return (follows.where(F.col("left_ms").isNull() | (F.col("ts_ms") >= F.col("left_ms")))
+            .groupBy(*pair).agg(F.min("ts_ms").alias("since_ms")))
 
 
 def relation_cells(edges: DataFrame) -> DataFrame:
@@ -228,6 +242,21 @@ def _snapshot(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def apply_removals(posts: DataFrame, requests: DataFrame, unfollows: DataFrame, deleted: DataFrame,
+                   depth: int = INBOX_DEPTH) -> DataFrame:
+    """Write the relation store, content store and inboxes as they stand after unfollows and deletions.
+
+    ``deleted`` holds the ``post_key`` of each deleted post; the next newest post takes its place in
+    the inboxes. Returns the inboxes.
+    """
+    spark = posts.sparkSession
+    edges = remaining_edges(requests, unfollows)
+    _snapshot(spark, relation_cells(edges), "relation_store")
+    store = _snapshot(spark, post_store(posts).join(deleted.select("post_key").distinct(), "post_key", "left_anti"),
+                      "content_store")
+    return _snapshot(spark, inbox(store, edges, depth, hot=hot_followees(requests)), "inbox")
+
+
 def post_content_store_job(spark: SparkSession, base: str) -> DataFrame:
     return _snapshot(spark, _store(spark, base), "content_store")
 

@@ -114,24 +114,48 @@ def report_town_village_job(spark: SparkSession, base: str, url: str | None = No
     return report
 
 
-def warehouse_report_export_job(spark: SparkSession, base: str, url: str | None = None,
-                                properties: dict | None = None, database: str | None = None) -> DataFrame:
-    """Build and export the three reports in turn; one row per exported table with its row count."""
-    url = url or jdbc.embedded_url()
-    tables = _warehouse(spark, base, database)
-    built = [
+def _reports(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """The SQL table and the rows of each of the three reports."""
+    return [
         (AID_BY_TOWN_TABLE, aid_by_town(tables["towns"], tables["aid_records"])),
         (HOUSEHOLD_PROFILE_TABLE, household_profile(tables["towns"], tables["households"])),
         (TOWN_VILLAGE_TABLE, town_village(tables["towns"], tables["villages"])),
     ]
+
+
+def warehouse_report_export_job(spark: SparkSession, base: str, url: str | None = None,
+                                properties: dict | None = None, database: str | None = None) -> DataFrame:
+    """Build and export the three reports in turn; one row per exported table with its row count."""
+    url = url or jdbc.embedded_url()
     counts = []
-    for table, report in built:
+    for table, report in _reports(_warehouse(spark, base, database)):
         report = kept(report)
         counts.append((table, export_report(report, url, table, properties)))
         report.unpersist()
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+def unmatched_rows(built: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """Rows of ``built`` without a partner in ``stored``, and the reverse; each row pairs at most once."""
+    same_types = stored.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in built.schema])
+    return built.exceptAll(same_types).count(), same_types.exceptAll(built).count()
+
+
+def report_exports_roundtrip_job(spark: SparkSession, base: str, url: str | None = None,
+                                 properties: dict | None = None, database: str | None = None) -> DataFrame:
+    """Export the three reports, read the SQL tables back and count the rows that differ."""
+    url = url or jdbc.embedded_url()
+    checked = []
+    for table, report in _reports(_warehouse(spark, base, database)):
+        report = kept(report)
+        rows = export_report(report, url, table, properties)
+        stored = jdbc.read_jdbc(spark, url, table, properties)
+        checked.append((table, rows, stored.count(), *unmatched_rows(report, stored)))
+        report.unpersist()
+    return spark.createDataFrame(checked, "report string, built_rows bigint, stored_rows bigint, "
+                                          "missing_rows bigint, extra_rows bigint")
+
+
 def report_preview(report: DataFrame, rows: int = 20) -> DataFrame:
     """The first ``rows`` rows in id order; ids are gap-free, so this is a filter, not a sort."""
     return report.where(F.col("id") < rows)
@@ -297,6 +321,12 @@ UNION ALL
 SELECT 'town_village_analy', CAST(count(*) AS BIGINT) FROM ({TOWN_VILLAGE_SQL}) c
 """
 
+REPORT_EXPORTS_ROUNDTRIP_SQL = f"""
+SELECT report, row_count AS built_rows, row_count AS stored_rows, CAST(0 AS BIGINT) AS missing_rows,
+       CAST(0 AS BIGINT) AS extra_rows
+FROM ({WAREHOUSE_EXPORT_COUNTS_SQL}) c
+"""
+
 AID_ROW_IDS_SQL = """
 SELECT aid_id, CAST(row_number() OVER (ORDER BY aid_id) - 1 AS BIGINT) AS id
 FROM (SELECT DISTINCT aid_id FROM aid_records) a

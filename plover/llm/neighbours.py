@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from plover.sources.tables import read_table
 
-TABLES, PROJECTIONS, WIDTH, PROBES, REACH = 8, 4, 1.2, 24, 2
+TABLES, PROJECTIONS, WIDTH, PROBES, REACH = 8, 4, 1.2, 32, 2
 NEAREST = 20
 QUERY_BLOCK = 20_000
 
@@ -64,9 +64,16 @@ def cell_distance(places: np.ndarray, cells: np.ndarray) -> np.ndarray:
 def best_candidates(tables: Tables, queries: tuple, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple]:
     """``(query ids, ids, scores)`` of each query's ``k`` best among the vectors that it visits.
 
-    A query that visits fewer than ``k`` of them takes all.
+    A query that visits fewer than ``k`` of them takes all. Of equal vectors only those with the
+    smallest ids can be among the best. A matrix product may round equal vectors differently, so
+    it only selects: the scores are summed again pair by pair.
     """
     query_ids, query_vectors, places, limits = queries
+    same = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, same))
+    order = order[np.arange(len(order)) - np.searchsorted(same[order], same[order]) <= k]
+    ids, vectors = ids[order], vectors[order]
+    slack = 1e-12 * tables.longest * np.linalg.norm(query_vectors, axis=1, keepdims=True)
     cells = [np.unique(c, axis=0, return_inverse=True) for c in tables.rows(vectors)]
     for start in range(0, len(query_ids), 256):
         block = slice(start, start + 256)
@@ -76,17 +83,14 @@ def best_candidates(tables: Tables, queries: tuple, ids: np.ndarray, vectors: np
         other = ids[None] != query_ids[block, None]
         visited |= (visited & other).sum(axis=1, keepdims=True) < k
         scores = np.where(visited & other, query_vectors[block] @ vectors.T, -np.inf)
-        if len(ids) > k:
-            border = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
-            row, column = np.nonzero((scores >= border) & (scores > -np.inf))
-        else:
-            row, column = np.nonzero(scores > -np.inf)
-        order = np.lexsort((ids[column], -scores[row, column], row))
-        row, column = row[order], column[order]
+        border = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k] - slack[block] if len(ids) > k else -np.inf
+        row, column = np.nonzero((scores >= border) & (scores > -np.inf))
+        exact = (query_vectors[block][row] * vectors[column]).sum(axis=1)
+        order = np.lexsort((ids[column], -exact, row))
+        row, column, exact = row[order], column[order], exact[order]
         first = np.searchsorted(row, np.arange(len(visited)))
         keep = np.arange(len(row)) - first[row] < k
-        row, column = row[keep], column[keep]
-        yield query_ids[block][row], ids[column], scores[row, column]
+        yield query_ids[block][row[keep]], ids[column[keep]], exact[keep]
 
 
 def usable(vectors: DataFrame, id_column: str, vector: str) -> DataFrame:

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from plover.llm.neighbours import nearest, nearest_vectors_job
+from plover.llm.neighbours import Tables, best_candidates, nearest, nearest_vectors_job
 
 
 def test_recall_against_brute_force(spark):
@@ -35,3 +35,14 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert found == [(0, 1, 3, 9.0), (0, 2, 3, 9.0), (0, 3, 1, 0.5), (0, 4, 2, 0.5)]
     assert nearest(vectors, F.col("id") == 4).count() == 0
     assert nearest(vectors.limit(0), F.col("id") == 0).count() == 0
+
+
+def test_equal_vectors_score_alike_wherever_they_stand():
+    vectors = np.random.default_rng(5).normal(size=(501, 64))
+    ids, both = np.arange(1002), np.vstack([vectors, vectors])
+    tables = Tables(64, np.linalg.norm(vectors, axis=1).max())
+    queries = (ids[:100] + 10_000, vectors[:100], *tables.queries(vectors[:100]))
+    for query, found, scores in best_candidates(tables, queries, ids, both, 1000):
+        pairs = found.reshape(-1, 2)
+        assert len(query) == 100_000 and (pairs[:, 1] - pairs[:, 0] == 501).all()
+        assert (scores[::2] == scores[1::2]).all()

@@ -128,26 +128,29 @@ def backfill_stamps(store: DataFrame, edges: DataFrame, depth: int = INBOX_DEPTH
     """Versions a backfill would give a new follow's earlier posts.
 
     The author's posts before the follow, in key order, are stamped ``since_ms``,
-    ``since_ms + 1`` and so on; the ``depth`` highest stamps survive. Within one author
-    keys order like times (same prefix, fixed-width epoch milliseconds), so the k-th
-    earlier post is the author's k-th post in time: each edge gets its count of
-    earlier posts from an as-of count, and is joined to just the last ``depth`` of them
-    by the posts' positions in time. Both counts are bucketed in time, so a prolific
-    author is never handled by a single task.
+    ``since_ms + 1`` and so on; the ``depth`` highest stamps survive. An author's keys order
+    like their times among times with equally many digits. So for each number of digits, an edge
+    gets its count of earlier posts from an as-of count and is joined to just the last ``depth``
+    of them by the posts' positions in time; the greatest keys of these survive. Both counts are
+    bucketed in time, so a prolific author is never handled by a single task; where many readers
+    want the same post, Spark splits that partition of the join as it runs.
     """
-    numbered = rank_in_time(store.select("author", "ts_ms", "post_key"), ["author"], "ts_ms")
-    probes = edges.select(F.col("followee").alias("author"), F.col("follower").alias("reader"),
-                          "since_ms")
-    counted = count_earlier(store.select("author", "ts_ms"), probes, ["author"], "ts_ms",
+    posts = store.select("author", F.length(F.col("ts_ms").cast("string")).alias("digits"), "ts_ms", "post_key")
+    digits = [F.lit(r.digits) for r in posts.select("digits").distinct().collect()]
+    numbered = rank_in_time(posts, ["author", "digits"], "ts_ms")
+    probes = edges.select(F.col("followee").alias("author"), F.explode(F.array(*digits).cast("array<int>")).alias("digits"),
+                          F.col("follower").alias("reader"), "since_ms")
+    counted = count_earlier(posts.select("author", "digits", "ts_ms"), probes, ["author", "digits"], "ts_ms",
                             "since_ms", out="n")
     wanted = (counted.where(F.col("n") > 0)
-              .select("reader", "author", "since_ms",
-                      F.explode(F.sequence(F.greatest(F.col("n") - depth + 1, F.lit(1)), F.col("n")))
-                      .alias("idx")))
-    posts = numbered.select(F.col("author").alias("p_author"), F.col("idx").alias("p_idx"), "post_key")
-    joined = salted_join(wanted, posts, ["author", "idx"], ["p_author", "p_idx"], spread_by=["reader"])
-    return joined.select("reader", "author", "post_key",
-                         (F.col("since_ms") + F.col("idx") - 1).cast("bigint").alias("version"))
+              .select("reader", "author", "digits", "since_ms", "n",
+                      F.explode(F.sequence(F.greatest(F.col("n") - depth + 1, F.lit(1)), F.col("n"))).alias("idx")))
+    last = (wanted.join(numbered.drop("ts_ms"), ["author", "digits", "idx"])
+            .groupBy("reader", "author", "since_ms")
+            .agg(F.sum(F.when(F.col("idx") == F.col("n"), F.col("n"))).alias("n"),
+                 F.slice(F.sort_array(F.collect_list("post_key"), asc=False), 1, depth).alias("keys")))
+    return (last.select("*", F.posexplode("keys").alias("back", "post_key"))
+            .select("reader", "author", "post_key", (F.col("since_ms") + F.col("n") - 1 - F.col("back")).cast("bigint").alias("version")))
 
 
 def fanout_volume(store: DataFrame, edges: DataFrame) -> DataFrame:

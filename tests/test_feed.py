@@ -49,6 +49,14 @@ def test_follow_then_publish_and_backfill(spark):
     assert sorted(r.ts_ms for r in feed.inbox(store2, edges, backfill=True).collect()) == [5, 6]
 
 
+def test_version_stamps_follow_key_order(spark):
+    posts = _posts(spark, [(i, "B", t, "p") for i, t in enumerate([9, 10, 11, 100, 5])] + [(9, "C", 3, "p")])
+    edges = feed.follow_edges(_requests(spark, [(1, "A", ["B", "C"], 12), (2, "D", ["B"], 101), (3, "E", ["B"], 5)]))
+    stamps = {tuple(r) for r in feed.backfill_stamps(feed.post_store(posts), edges).collect()}
+    assert stamps == {("A", "B", "B_9", 15), ("A", "B", "B_5", 14), ("A", "C", "C_3", 12), ("D", "B", "B_9", 105), ("D", "B", "B_5", 104)}
+    assert feed.backfill_stamps(feed.post_store(posts.limit(0)), edges).count() == 0
+
+
 def test_follow_twice_and_empty_lists(spark):
     reqs = _requests(spark, [(1, "A", ["B", "B"], 3), (2, "A", ["B"], 9), (3, "C", [], 1), (4, "D", ["D"], 2)])
     cells = sorted(tuple(r) for r in feed.relation_cells(feed.follow_edges(reqs)).collect())

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from plover.llm.blocks import text_blocks
 from plover.operators.components import connected_components
-from plover.session import checkpoint_dir
+from plover.session import checkpoint_dir, save
 from plover.sources.tables import read_table
 
 SHINGLE = 3
@@ -172,13 +172,17 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document per near-duplicate group, the one with the smallest id.
+    """``docs`` with exactly one row per near-duplicate group, the one with the smallest id.
 
-    Rows that share an id are one document and stay or go together; rows without an id stay.
+    Repeated rows are copies like any other. A row without an id is kept only if its whole group
+    has none. Rows are numbered and saved first, so that each can be told from its copies.
     """
-    groups = near_duplicate_groups(docs, id_column, text)
-    extra = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_column)).distinct()
-    return docs.join(extra, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))
+    rows = save(docs.withColumn("place_", place))
+    groups = near_duplicate_groups(rows, "place_", text)
+    extra = groups.where("id.row <> component.row").select(F.col("id.row").alias("row_"))
+    return (rows.withColumn("row_", F.col("place_.row")).join(extra, "row_", "left_anti")
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

@@ -64,6 +64,6 @@ def test_groups_agree_with_brute_force(spark, tmp_path):
     assert sorted((str(r.id), r.component) for r in found) == wanted
     kept = drop_near_duplicates(docs)
     assert kept.schema == docs.schema
-    assert {r.doc_id for r in kept.collect()} == {None, *least.values()}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert near_duplicates_job(spark, str(tmp_path)).count() == 0

@@ -1,0 +1,16 @@
+import random
+
+from corpus_pipeline import cut_repeated_passages, keep_one_of_near_duplicates
+
+
+def test_one_copy_of_every_document_keeps_its_text(spark):
+    """Made-up documents, loaded twice, with and without ids."""
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"word{i}" for i in range(900)], k=120)) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (None, texts[3]),
+            (4, texts[4]), (3, texts[4])]
+    docs = spark.createDataFrame([(*r, len(r[1])) for r in rows], "doc_id long, text string, n_chars long").repartition(3)
+    kept = cut_repeated_passages(spark, keep_one_of_near_duplicates(spark, docs, ""), "")
+    assert kept.columns == docs.columns
+    wanted = [(1, texts[0]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (3, texts[4])]
+    assert sorted(map(str, kept.collect())) == sorted(str(r) for r in spark.createDataFrame([(*r, len(r[1])) for r in wanted], docs.schema).collect())

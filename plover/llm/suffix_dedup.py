@@ -219,8 +219,8 @@ def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
             .where("shared_ > 0").select("id_", "text_", "at_", "n_", "shared_", "witness_"))
 
 
-def short_hash(text: str):
-    return F.pmod(F.xxhash64(text), F.lit(32768)).cast("short").alias("text_")
+def text_hash(text: str):
+    return F.xxhash64(text).alias("text_")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -243,14 +243,14 @@ def _unpacked(batch: pa.RecordBatch) -> pa.Array:
 
 
 def _keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """Rows with their id, text and a short hash of the text that tells rows with one id apart."""
-    return docs.select(F.col(id_column).alias("id_"), short_hash(text), F.col(text).cast("binary").alias("body_"))
+    """Rows with their id, text and a hash of the text that tells rows with one id apart."""
+    return docs.select(F.col(id_column).alias("id_"), text_hash(text), F.col(text).cast("binary").alias("body_"))
 
 
 def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(id_, text_, spans_)`` for rows with repeated strings; ``spans_`` lists (start, count) of their start positions."""
     rows = _keyed(docs, id_column, text)
-    schema = (T.StructType([rows.schema["id_"]]).add("text_", "short").add("at_", "long").add("n_", "integer")
+    schema = (T.StructType([rows.schema["id_"]]).add("text_", "long").add("at_", "long").add("n_", "integer")
               .add("lead_", "long").add("rest_", "long"))
     found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema))
     unsure = (found.where("shared_ = 1 or witness_").groupBy("id_", "text_")
@@ -297,11 +297,11 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 
     A null text counts as empty. Texts shorter than ``LENGTH`` bytes never change. Repeated rows
     are copies of each other, so all their long passages go. Different texts under one id are told
-    apart by 15 bits of a hash. ``n_bytes_`` is the former length.
+    apart by a 64-bit hash. ``n_bytes_`` is the former length.
     """
     spans = repeated_spans(docs, id_column, text)
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = _packed(docs.select(*others, F.col(id_column).alias("id_"), short_hash(text), F.col(text).cast("binary").alias("body_")))
+    rows = _packed(docs.select(*others, F.col(id_column).alias("id_"), text_hash(text), F.col(text).cast("binary").alias("body_")))
     on = [F.col("d.id_").eqNullSafe(F.col("s.id_")), F.col("d.text_") == F.col("s.text_")]
     joined = rows.alias("d").join(spans.alias("s"), on, "left").select("d.*", "s.spans_").drop("id_", "text_")
     schema = T.StructType([*[f for f in joined.schema.fields if f.name not in ("body_", "size_", "spans_")],

@@ -63,6 +63,16 @@ def test_text_column_keeps_whole_characters(spark):
     assert drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_keep_their_own_positions(spark):
+    rng = random.Random(9)
+    passage = "".join(rng.choices("abcdefgh", k=250))
+    texts = [f"{i} " + "".join(rng.choices("abcdefgh", k=300)) + passage * (i % 2) for i in range(1500)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    kept = [r.text for r in drop_repeated_passages(docs).collect()]
+    assert len(kept) == len(texts) and set(texts[::2]) <= set(kept)
+    assert not any(passage[:LENGTH] in t for t in kept)
+
+
 def test_sorting_and_minima_agree_with_plain_versions():
     rng = np.random.default_rng(1)
     tokens = [rng.integers(0, 9, 500) for _ in range(3)]

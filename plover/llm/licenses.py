@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from plover.llm.blocks import text_blocks
 from plover.llm.decontamination import word_stream
 from plover.llm.suffix_dedup import INVERSE, ODD, mix
+from plover.session import save
 from plover.sources.tables import read_table
 
 #: Phrases that count wherever they stand word for word.
@@ -69,7 +70,7 @@ def template_places() -> list[tuple]:
 
 
 def _pairs(known: np.ndarray):
-    """All pairs of each row as (id, place, hash, words), and a row with the number of words at hash null."""
+    """All pairs of each row as (row, place, hash, words), and one with the number of words at hash 0."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = PairHashes()
         for batch in batches:
@@ -86,9 +87,9 @@ def _pairs(known: np.ndarray):
                     words[i] = stream[start[i]:end[i] - 1].tobytes().decode()
                 ids = batch.column(0).slice(first, last - first)
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(row)), pa.array(at), pa.array(value), pa.array(words, pa.string())],
-                                                 ["id_", *ROW.names])
+                                                 ["row_", *ROW.names])
                 yield pa.RecordBatch.from_arrays([ids, pa.array(n_words), pa.array(np.zeros(len(ids), np.int64)), pa.nulls(len(ids), pa.string())],
-                                                 ["id_", *ROW.names])
+                                                 ["row_", *ROW.names])
     return run
 
 
@@ -97,32 +98,35 @@ def license_scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text")
 
     ``places`` lists (start, label) of every phrase, ``notices`` the labels of notices found, and
     ``score`` is the largest share of a found template's pairs, 0 without any. A null text has no
-    words. Rows that share an id are one document, and so are all rows without one.
+    words. Every row is a document of its own, also where ids repeat or are null: rows are numbered,
+    and the votes are saved with the numbers.
     """
     spark = docs.sparkSession
     places = template_places()
     templates = spark.createDataFrame([(0, None, -1, 0), *places], "hash_ long, its_words string, template int, place long")
-    source = docs.select(F.col(id_column).alias("id_"), F.col(text).alias("text_"))
-    pairs = source.mapInArrow(_pairs(np.unique([p[0] for p in places])), T.StructType([source.schema["id_"], *ROW.fields]))
-    votes = (pairs.join(F.broadcast(templates), "hash_").where(F.col("words_").eqNullSafe(F.col("its_words")))
-             .groupBy("id_", "template", (F.col("at_") - F.col("place")).alias("diagonal"))
+    row = F.struct(F.monotonically_increasing_id().alias("n"), F.col(id_column).alias("id"))
+    source = docs.select(row.alias("row_"), F.col(text).alias("text_"))
+    pairs = source.mapInArrow(_pairs(np.unique([p[0] for p in places])), T.StructType([source.schema["row_"], *ROW.fields]))
+    met = save(pairs.join(F.broadcast(templates), "hash_").where(F.col("words_").eqNullSafe(F.col("its_words")))
+               .select(F.col("row_.n").alias("row_"), F.col("row_.id").alias("id_"), "template", "at_", "place"))
+    votes = (met.groupBy("row_", "id_", "template", (F.col("at_") - F.col("place")).alias("diagonal"))
              .agg(F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("found")))
     sizes = F.array(*[F.lit(len(t.split()) - 1) for t in [*PHRASES, *NOTICES]])
     labels = F.array(*[F.lit(x) for x in [*PHRASES.values(), *NOTICES.values()]])
-    along = Window.partitionBy("id_", "template").orderBy("diagonal")
+    along = Window.partitionBy("row_", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > GAP, F.lit(True)) | (F.col("template") < len(PHRASES))
     merged = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-              .groupBy("id_", "template", "span").agg(F.min("diagonal").alias("start"), F.expr("bit_or(found)").alias("found")))
+              .groupBy("row_", "id_", "template", "span").agg(F.min("diagonal").alias("start"), F.expr("bit_or(found)").alias("found")))
     known = F.col("template") >= 0
     share = F.when(known, F.bit_count("found") / F.get(sizes, F.col("template")))
     phrase = known & (F.col("template") < len(PHRASES))
     counted = merged.withColumn("share", share).withColumn("label", F.get(labels, F.col("template"))).where(
         ~known | (F.col("share") == 1) | (~phrase & (F.col("share") >= SHARE)))
-    return counted.groupBy("id_").agg(
+    return counted.groupBy("row_", "id_").agg(
         F.max(F.when(~known, F.col("start"))).alias("n_words"),
         F.sort_array(F.collect_list(F.when(phrase, F.struct("start", "label")))).alias("places"),
         F.sort_array(F.collect_set(F.when(known & ~phrase, F.col("label")))).alias("notices"),
-        F.coalesce(F.max("share"), F.lit(0.0)).alias("score"))
+        F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row_")
 
 
 def document_licenses_job(spark: SparkSession, base: str) -> DataFrame:

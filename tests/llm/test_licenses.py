@@ -35,3 +35,10 @@ def test_changed_notices_are_found(spark, tmp_path):
     assert found == {1: ("bsd", 0), 2: ("bsd", 0), 3: ("", 0), None: ("cc-by", 1)}
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/none/documents.parquet")
     assert document_licenses_job(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_every_row_is_a_document(spark, tmp_path):
+    rows = [(None, "cc by"), (None, "two of us"), (1, "under gnu general"), (1, "x general public license"), (1, "mit license"), (1, "mit license")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
+    found = [(str(r.doc_id), r.n_words, r.base_labels) for r in document_licenses_job(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [("1", 2, "mit"), ("1", 2, "mit"), ("1", 3, ""), ("1", 4, ""), ("None", 2, "cc-by"), ("None", 3, "")]

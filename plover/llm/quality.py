@@ -22,6 +22,8 @@ from plover.sources.tables import read_table
 WIDTH, STRIDE, FILTERS = 8, 4, 16
 #: A text repeats itself where 16 bytes equal those that start this many bytes before.
 PERIODS = range(2, 33)
+#: Longer texts are read in pieces of this many bytes, each with so many more of the text around it.
+PIECE, AROUND = 1 << 20, 64
 #: Learning reads at most this many labelled rows, each of at most this many bytes.
 SAMPLE_ROWS, SAMPLE_BYTES = 4000, 16_384
 EPOCHS, BATCH, RATE = 6, 50, 0.02
@@ -55,6 +57,25 @@ def repeating(rows: np.ndarray) -> np.ndarray:
     return found
 
 
+def views(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """``chunk_rows`` of texts, and which rows repeat; a single long text comes piece by piece.
+
+    Every chunk of a long text is in one piece only, and is seen with the text before and behind it.
+    """
+    if len(offsets) > 2 or len(data) <= PIECE:
+        rows, first, chunks = chunk_rows(data, offsets)
+        yield rows, first, chunks, repeating(rows)
+        return
+    for at in range(0, len(data), PIECE):
+        ahead = min(at, AROUND)
+        part = data[at - ahead:at + PIECE + AROUND]
+        rows, first, chunks = chunk_rows(part, np.array([0, len(part)]))
+        skipped = ahead // STRIDE
+        chunks = np.minimum(chunks - skipped, PIECE // STRIDE)
+        own = slice(skipped, skipped + int(chunks[0]) + 1)
+        yield rows[own], first, chunks, repeating(rows)[own]
+
+
 def responses(filters: np.ndarray, echo: np.ndarray, rows: np.ndarray, repeats: np.ndarray) -> np.ndarray:
     """Each filter's response to each chunk: a learned number per byte and place, and one for repetition."""
     ahead, behind = filters[0][rows[:, 0]], filters[STRIDE][rows[:, 0]]
@@ -73,12 +94,12 @@ class Network:
                       "echo": np.full(FILTERS, 0.1, np.float32), "bias": np.full(FILTERS, 0.1, np.float32),
                       "weights": rng.normal(0, 0.3, FILTERS).astype(np.float32), "offset": np.zeros(1, np.float32)}
 
-    def pool(self, rows, first, chunks) -> np.ndarray:
+    def pool(self, rows, first, chunks, repeats=None) -> np.ndarray:
         """Strongest response of each filter in each text, 0 at least."""
         pooled = np.zeros((len(first), FILTERS), np.float32)
         held = np.flatnonzero(chunks)
         if len(held):
-            found = responses(self.parts["filters"], self.parts["echo"], rows, repeating(rows))
+            found = responses(self.parts["filters"], self.parts["echo"], rows, repeating(rows) if repeats is None else repeats)
             found[(first + chunks)] = -np.inf
             pooled[held] = np.maximum.reduceat(found, first[held], axis=0) + self.parts["bias"]
         return np.maximum(pooled, 0)
@@ -89,12 +110,7 @@ class Network:
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probabilities of the texts; a long text is pooled piece by piece."""
-        if len(offsets) == 2 and len(data) > 1 << 20:
-            step = 1 << 20
-            pools = [self.pool(*chunk_rows(part, np.array([0, len(part)])))
-                     for at in range(0, len(data), step) for part in [data[max(0, at - 64):at + step + 64]]]
-            return self.combine(np.maximum.reduce(pools))
-        return self.combine(self.pool(*chunk_rows(data, offsets)))
+        return self.combine(np.maximum.reduce([self.pool(*view) for view in views(data, offsets)]))
 
     def gradients(self, data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Only the chunk with a filter's strongest response passes a gradient to the filter."""

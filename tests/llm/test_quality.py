@@ -32,6 +32,19 @@ def test_score_agrees_with_plain_version_on_whole_texts():
     assert np.allclose(network.score(long, np.array([0, len(long)])), whole)
 
 
+def test_a_cut_in_a_long_text_is_not_its_end():
+    """Filters made up to respond most where a text ends after an a, and a text that ends otherwise."""
+    network = Network()
+    network.parts["filters"][:] = 0
+    network.parts["filters"][0, ord("a")] = 3
+    network.parts["filters"][STRIDE:, 0] = 1
+    network.parts["weights"][:] = 1 / 32
+    for size in ((1 << 20) + 3, 3 << 20):
+        text = np.frombuffer(b"a" * size + b"b" * 100, np.uint8)
+        borders = np.array([0, len(text)])
+        assert np.allclose(network.score(text, borders), network.combine(network.pool(*chunk_rows(text, borders))))
+
+
 def test_held_out_accuracy(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = document_quality_job(spark, base).where("held_out")

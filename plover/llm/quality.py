@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import text_blocks
+from plover.session import save
 from plover.sources.tables import read_table
 
 WIDTH, STRIDE, FILTERS = 8, 4, 16
@@ -24,8 +25,8 @@ WIDTH, STRIDE, FILTERS = 8, 4, 16
 PERIODS = range(2, 33)
 #: Longer texts are read in pieces of this many bytes, each with so many more of the text around it.
 PIECE, AROUND = 1 << 20, 64
-#: Learning reads at most this many labelled rows, each of at most this many bytes.
-SAMPLE_ROWS, SAMPLE_BYTES = 4000, 16_384
+#: Learning reads at most this many labelled rows, and no more once they have this many bytes.
+SAMPLE_ROWS, SAMPLE_BYTES = 4000, 1 << 26
 EPOCHS, BATCH, RATE = 6, 50, 0.02
 ACCEPTED = 0.3
 
@@ -112,38 +113,46 @@ class Network:
         """Probabilities of the texts; a long text is pooled piece by piece."""
         return self.combine(np.maximum.reduce([self.pool(*view) for view in views(data, offsets)]))
 
-    def gradients(self, data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        """Only the chunk with a filter's strongest response passes a gradient to the filter."""
-        rows, first, chunks = chunk_rows(data, offsets)
-        repeats = repeating(rows)
-        found = responses(self.parts["filters"], self.parts["echo"], rows, repeats)
-        best = np.array([a + found[a:a + n].argmax(axis=0) if n else np.full(FILTERS, a) for a, n in zip(first, chunks)])
-        pooled = np.where(chunks[:, None] > 0, found[best, np.arange(FILTERS)] + self.parts["bias"], 0)
+    def peaks(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each filter's strongest response in each text, the bytes of its chunk, and whether they repeat."""
+        best = None
+        for rows, first, chunks, repeats in views(data, offsets):
+            found = responses(self.parts["filters"], self.parts["echo"], rows, repeats)
+            at = np.array([a + found[a:a + n].argmax(axis=0) if n else np.full(FILTERS, a) for a, n in zip(first, chunks)])
+            here = (np.where(chunks[:, None] > 0, found[at, np.arange(FILTERS)], -np.inf),
+                    np.concatenate([rows[at], rows[np.minimum(at + 1, len(rows) - 1)]], axis=2), repeats[at])
+            if best:
+                more = here[0] > best[0]
+                here = tuple(np.where(more[..., None] if x.ndim == 3 else more, x, y) for x, y in zip(here, best))
+            best = here
+        return best
+
+    def gradients(self, texts: list[bytes], wanted: np.ndarray, times: np.ndarray) -> dict[str, np.ndarray]:
+        """Only the chunk with a filter's strongest response passes a gradient to the filter; ``times`` weighs the texts."""
+        found = [self.peaks(data, offsets) for _, _, data, offsets in text_blocks(pa.array(texts, pa.large_binary()), PIECE)]
+        strongest, chunk, repeats = map(np.concatenate, zip(*found))
+        pooled = strongest + self.parts["bias"]
         active = pooled > 0
         pooled = np.where(active, pooled, 0)
-        error = (self.combine(pooled) - wanted) / len(wanted)
+        error = (self.combine(pooled) - wanted) * times / times.sum()
         back = np.where(active, error[:, None] * self.parts["weights"], 0)
         change = np.zeros_like(self.parts["filters"])
-        lanes = np.broadcast_to(np.arange(FILTERS), best.shape)
+        lanes = np.broadcast_to(np.arange(FILTERS), back.shape)
         for place in range(WIDTH):
-            value = rows[np.minimum(best + place // STRIDE, len(rows) - 1), place % STRIDE]
-            np.add.at(change[place], (value, lanes), back)
-        return {"filters": change, "echo": (back * repeats[best]).sum(axis=0), "bias": back.sum(axis=0), "weights": pooled.T @ error, "offset": error.sum(keepdims=True)}
+            np.add.at(change[place], (chunk[..., place], lanes), back)
+        return {"filters": change, "echo": (back * repeats).sum(axis=0), "bias": back.sum(axis=0), "weights": pooled.T @ error, "offset": error.sum(keepdims=True)}
 
     def fit(self, texts: list[bytes], wanted: np.ndarray, epochs: int = EPOCHS) -> Network:
-        """Adam over small batches, both classes weighing the same."""
+        """Adam over small batches, both classes weighing the same. Without both, every text scores 0.5."""
         rng = np.random.default_rng(3)
         state = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.parts.items()}
         classes = [np.flatnonzero(wanted == c) for c in (0, 1)]
         if not all(map(len, classes)):
             self.parts["weights"][:] = 0
-            self.parts["offset"][:] = 0 if not len(wanted) else 3 if wanted[0] else -3
             return self
         for step in range(1, 1 + epochs * max(1, len(texts) // BATCH)):
-            chosen = np.concatenate([rng.choice(c, BATCH // 2) for c in classes])
-            data = np.frombuffer(b"".join(texts[i] for i in chosen), np.uint8)
-            offsets = np.concatenate([[0], np.cumsum([len(texts[i]) for i in chosen])])
-            for name, slope in self.gradients(data, offsets, wanted[chosen]).items():
+            chosen, times = np.unique(np.concatenate([rng.choice(c, BATCH // 2) for c in classes]), return_counts=True)
+            for name, slope in self.gradients([texts[i] for i in chosen], wanted[chosen], times).items():
                 mean, square = state[name]
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope * slope - square)
@@ -160,13 +169,23 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
     """Fit the network to a bounded sample of labelled rows outside the held-out fifth.
 
     The sample is the ``SAMPLE_ROWS`` labelled ids that come first by hash, so it is the same in
-    every run. Null labels and texts are skipped. With one class or none the score is constant.
+    every run. Each class is read in that order, whatever the texts' lengths, until it has half of
+    ``SAMPLE_BYTES``. Null labels and texts are skipped. With one class or none nothing can be
+    told apart: every document scores 0.5, which is accepted.
     """
     chosen = (labels.where(F.col(label).isNotNull() & ~held_out(id_column))
               .select(F.col(id_column).alias("id_"), F.col(label).cast("int").alias("label_"))
               .orderBy(F.xxhash64("id_"), "label_").limit(SAMPLE_ROWS))
-    rows = (docs.select(F.col(id_column).alias("id_"), F.col(text).cast("binary").alias("text_"))
-            .where(F.octet_length("text_") <= SAMPLE_BYTES).join(F.broadcast(chosen), "id_").collect())
+    found = save(docs.select(F.col(id_column).alias("id_"), F.col(text).cast("binary").alias("text_")).where("text_ is not null")
+                 .join(F.broadcast(chosen), "id_").withColumn("row_", F.monotonically_increasing_id()))
+    sizes = (found.select("row_", "label_", F.octet_length("text_").alias("size"))
+             .orderBy(F.xxhash64("id_"), F.xxhash64("text_"), "label_").limit(SAMPLE_ROWS).collect())
+    read, sample = {}, []
+    for row in sizes:
+        if read.get(row.label_, 0) < SAMPLE_BYTES // 2:
+            read[row.label_] = read.get(row.label_, 0) + row.size
+            sample.append((row.row_,))
+    rows = found.join(F.broadcast(docs.sparkSession.createDataFrame(sample, "row_ long")), "row_", "left_semi").collect()
     rows.sort(key=lambda r: (r.id_, r.label_, bytes(r.text_)))
     return Network().fit([bytes(r.text_) for r in rows], np.array([r.label_ for r in rows], np.float64))
 

@@ -61,3 +61,13 @@ def test_nulls_empty_tables_and_one_class(spark):
         kept = keep_good(docs, known)
         assert kept.schema == docs.schema and kept.count() == 3
     assert with_score(docs.limit(0), learn(docs, labels)).count() == 0
+
+
+def test_long_documents_are_learned_from(spark):
+    """Made-up texts, all long; one class alone says nothing about any document."""
+    rows = [(i, ("good words here " if i % 2 else "#!%& 0 1 2 ;; ") * 2000 + str(i)) for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score_ for r in with_score(docs, learn(docs, labels)).collect()}
+    assert min(scores[i] for i in range(1, 120, 2)) > 0.5 > max(scores[i] for i in range(0, 120, 2))
+    assert keep_good(docs, labels.where("quality = 0")).count() == 120

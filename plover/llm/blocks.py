@@ -43,3 +43,24 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     ends = np.cumsum(counts)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts.astype(np.int64) - (ends - counts), counts)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows again, cut only between groups: rows equal in the first ``keys`` columns stay in one batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        whole = pa.concat_batches([held[-1].slice(len(held[-1]) - 1), batch]) if held else batch
+        borders = np.zeros(max(len(whole) - 1, 0), bool)
+        for column in whole.columns[:keys]:
+            borders |= pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
+        places = np.flatnonzero(borders) + (0 if held else 1)
+        if len(places):
+            held.append(batch.slice(0, places[-1]))
+            yield pa.concat_batches(held)
+            held = [batch.slice(places[-1])]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)

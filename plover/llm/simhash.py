@@ -5,7 +5,7 @@ differ in at most ``distance`` bits must, for any thresholds whose sum of (thres
 ``distance + 1``, agree up to the threshold in one group at least. Dynamic programming picks the
 thresholds that cost least by the estimated numbers of probes and candidates; a group may get
 none. Each fingerprint is probed under its group's bits with every choice of ``threshold`` bits
-blanked, and candidates are verified on all 64 bits.
+blanked, and fingerprints that meet under a probe are compared on all 64 bits.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plover.llm.blocks import text_blocks
+from plover.llm.blocks import text_blocks, whole_groups
+from plover.llm.columns import unused
 from plover.operators.components import connected_components
+from plover.operators.skew import salted_join
 from plover.session import checkpoint_dir, save
 from plover.sources.tables import read_table
 
@@ -30,6 +32,13 @@ SHINGLE = 3
 SEED = 42
 DISTANCE = 3
 GROUPINGS = (2, 3)
+#: So many bits may differ within a part of a large group, which therefore holds 32,768 fingerprints at most.
+OPEN_BITS = 15
+
+
+def signed(bits: int) -> int:
+    """The signed 64-bit number with the same bits."""
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
 def simhash(text: bytes, size: int = SHINGLE) -> int:
@@ -140,15 +149,67 @@ def probe_masks(rows: int, joint: np.ndarray, distance: int) -> list[int]:
             for blank in combinations(group, threshold)]
 
 
-def links(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
-    """All pairs ``(a, b)`` of different fingerprints that differ in at most ``distance`` bits."""
+def finer_masks(mask: int, distance: int) -> list[int]:
+    """Masks that leave at most ``OPEN_BITS`` bits open, one of which any close pair that agrees on ``mask`` agrees on.
+
+    The open bits are cut into small parts. A pair differs in ``distance`` of them at most, whichever these are.
+    """
+    open_bits = [bit for bit in range(64) if not mask >> bit & 1]
+    size = max(OPEN_BITS // max(distance, 1), 1)
+    parts = [sum(1 << bit for bit in open_bits[i:i + size]) for i in range(0, len(open_bits), size)]
+    return [mask | sum(parts) - sum(left) for left in combinations(parts, min(distance, len(parts)))]
+
+
+def forest(group: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect a group's fingerprints just as all its close pairs would, one per member at most."""
+    rest = group
+    while len(rest) > 1:
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            start = reached.pop()
+            near = np.bitwise_count(rest ^ start) <= distance
+            if near.any():
+                found, rest = rest[near], rest[~near]
+                yield np.full(len(found), start), found
+                reached.extend(found)
+
+
+def group_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """The links of every group of rows ``(probe, mask, key, fp)`` that are equal in all but ``fp``."""
+    for batch in whole_groups(batches, 3):
+        probe, mask, key, fp = (c.to_numpy() for c in batch.columns)
+        fp = fp.view(np.uint64)
+        starts = np.flatnonzero(np.r_[True, (probe[1:] != probe[:-1]) | (mask[1:] != mask[:-1]) | (key[1:] != key[:-1])])
+        sizes = np.diff(np.r_[starts, len(fp)])
+        pairs = starts[sizes == 2]
+        pairs = pairs[np.bitwise_count(fp[pairs] ^ fp[pairs + 1]) <= distance]
+        found = [(fp[pairs], fp[pairs + 1])]
+        for first, size in zip(starts[sizes > 2], sizes[sizes > 2]):
+            found.extend(forest(fp[first:first + size], distance))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side).view(np.int64)) for side in zip(*found)], ["a", "b"])
+
+
+def links(distinct: DataFrame, distance: int = DISTANCE, most: int = 1 << OPEN_BITS) -> DataFrame:
+    """Pairs ``(a, b)`` of fingerprints that differ in at most ``distance`` bits and connect all that such pairs connect.
+
+    Each probe's groups are compared inside one task and return at most one link per member, so the
+    links grow with the rows and not with the square of a group of near copies. A group of over
+    ``most`` members is divided by further bits first: a part can't hold more fingerprints than its
+    open bits allow.
+    """
     rows, joint = bit_statistics(distinct)
-    masks = [mask - (1 << 64) if mask >> 63 else mask for mask in probe_masks(rows, joint, distance)]
-    probes = distinct.select("fp", F.posexplode(F.expr(f"array({', '.join(f'{m}L' if m > -(1 << 63) else 'bigint(-9223372036854775808)' for m in masks)})")))
-    probes = probes.select("fp", F.col("pos").alias("probe"), F.col("fp").bitwiseAND(F.col("col")).alias("key"))
-    return (probes.withColumnRenamed("fp", "a").join(probes.withColumnRenamed("fp", "b"), ["probe", "key"])
-            .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
-            .select("a", "b").distinct())
+    masks = probe_masks(rows, joint, distance)
+    probes = distinct.select("fp", F.posexplode(F.array(*[F.lit(signed(m)) for m in masks]).cast("array<long>")).alias("probe", "mask"))
+    probes = probes.select("fp", "probe", F.col("fp").bitwiseAND(F.col("mask")).alias("key"))
+    shared = probes.groupBy("probe", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    finer = distinct.sparkSession.createDataFrame(
+        [(i, signed(f)) for i, m in enumerate(masks) for f in finer_masks(m, distance)], "large int, mask long")
+    members = probes.join(shared, ["probe", "key"]).join(
+        F.broadcast(finer), (F.col("probe") == F.col("large")) & (F.col("n") > most), "left")
+    dealt = members.select("probe", F.coalesce("mask", F.lit(0)).alias("mask"),
+                           F.coalesce(F.col("fp").bitwiseAND(F.col("mask")), "key").alias("key"), "fp")
+    return (dealt.repartition("probe", "mask", "key").sortWithinPartitions("probe", "mask", "key", "fp")
+            .mapInArrow(lambda batches: group_links(batches, distance), "a long, b long").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
@@ -167,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text: str
     named = linked.groupBy("root").agg(F.min("least").alias("component"))
     linked = linked.join(named, "root").select("fp", "component")
     names = (nodes.join(linked, "fp", "left")
-             .select("fp", F.coalesce("component", "least").alias("component")))
-    return prints.join(names, "fp").select("id", "fp", "component")
+             .select(F.col("fp").alias("node"), F.coalesce("component", "least").alias("component")))
+    return salted_join(prints, names, "fp", "node", spread_by=["id"]).select("id", "fp", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,12 +238,12 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str =
     Repeated rows are copies like any other. A row without an id is kept only if its whole group
     has none. Rows are numbered and saved first, so that each can be told from its copies.
     """
-    place = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"))
-    rows = save(docs.withColumn("place_", place))
-    groups = near_duplicate_groups(rows, "place_", text)
-    extra = groups.where("id.row <> component.row").select(F.col("id.row").alias("row_"))
-    return (rows.withColumn("row_", F.col("place_.row")).join(extra, "row_", "left_anti")
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    place, extra_row = unused(docs, "place"), unused(docs, "extra_row")
+    rows = save(docs.withColumn(place, F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
+                                                F.monotonically_increasing_id().alias("row"))))
+    groups = near_duplicate_groups(rows, place, text)
+    extra = groups.where("id.row <> component.row").select(F.col("id.row").alias(extra_row))
+    return rows.join(extra, F.col(f"{place}.row") == F.col(extra_row), "left_anti").drop(place)
 
 
 def near_duplicates_job(spark: SparkSession, base: str) -> DataFrame:

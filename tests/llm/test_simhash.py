@@ -3,7 +3,8 @@ import random
 import numpy as np
 import xxhash
 
-from plover.llm.simhash import allocate, drop_near_duplicates, links, near_duplicate_groups, near_duplicates_job, simhash
+from plover.llm.simhash import (allocate, drop_near_duplicates, finer_masks, forest, links, near_duplicate_groups,
+                                near_duplicates_job, signed, simhash)
 from tests.test_components import union_find
 
 
@@ -32,13 +33,30 @@ def clustered(seed, n):
     return sorted(set(values))
 
 
-def test_no_link_is_missed(spark):
+def test_links_connect_what_close_pairs_connect(spark):
     values = clustered(3, 600)
-    signed = np.array(values, np.uint64).view(np.int64).tolist()
-    found = {tuple(r) for r in links(spark.createDataFrame([(v,) for v in signed], "fp long")).collect()}
-    wanted = {tuple(sorted((signed[i], signed[j]))) for i in range(len(values)) for j in range(i)
-              if (values[i] ^ values[j]).bit_count() <= 3}
-    assert found == wanted and len(wanted) > 300
+    close = [(a, b) for i, a in enumerate(values) for b in values[:i] if (a ^ b).bit_count() <= 3]
+    prints = spark.createDataFrame([(signed(v),) for v in values], "fp long").checkpoint()
+    for most in (1 << 15, 4):  # as usual, and with nearly every group divided by further bits
+        found = [tuple(v % (1 << 64) for v in r) for r in links(prints, most=most).collect()]
+        assert all((a ^ b).bit_count() <= 3 for a, b in found)
+        assert union_find(found) == union_find(close) and len(close) > 300
+
+
+def test_links_grow_with_the_members_of_a_group():
+    group = np.unique(np.random.default_rng(1).integers(0, 1 << 12, 3000).astype(np.uint64))
+    found = [(int(a), int(b)) for starts, ends in forest(group, 3) for a, b in zip(starts, ends)]
+    assert len(found) == len(group) - 1 and len(set(union_find(found).values())) == 1
+
+
+def test_divided_groups_keep_every_close_pair():
+    rng = random.Random(5)
+    mask = (1 << 31) - 1
+    finer = finer_masks(mask, 3)
+    assert all(f & mask == mask and 64 - f.bit_count() <= 15 for f in finer)
+    for _ in range(500):
+        differing = sum(1 << bit for bit in rng.sample(range(31, 64), 3))
+        assert any(differing & f == 0 for f in finer)
 
 
 def test_thresholds_take_the_cheapest_split():
@@ -67,3 +85,8 @@ def test_groups_agree_with_brute_force(spark, tmp_path):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(least.values())
     docs.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert near_duplicates_job(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_named_like_working_ones_stay(spark):
+    docs = spark.createDataFrame([(2, "one two three four", 7, 8), (1, "one two three four", 5, 6)], "doc_id long, text string, place long, extra_row long")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "one two three four", 5, 6)]

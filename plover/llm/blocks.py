@@ -45,6 +45,17 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total, dtype=np.int64) + np.repeat(starts.astype(np.int64) - (ends - counts), counts)
 
 
+def changes(columns: list[pa.Array]) -> np.ndarray:
+    """For every row but the first, whether any of the columns differs from the row before; nulls are equal."""
+    found = np.zeros(max(len(columns[0]) - 1, 0), bool)
+    for column in columns:
+        differ = pc.fill_null(pc.not_equal(column[1:], column[:-1]), False)
+        if column.null_count:
+            differ = pc.or_(differ, pc.not_equal(pc.is_null(column[1:]), pc.is_null(column[:-1])))
+        found |= differ.to_numpy(zero_copy_only=False)
+    return found
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
     """Sorted rows again, cut only between groups: rows equal in the first ``keys`` columns stay in one batch."""
     held: list[pa.RecordBatch] = []
@@ -52,14 +63,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Re
         if not len(batch):
             continue
         whole = pa.concat_batches([held[-1].slice(len(held[-1]) - 1), batch]) if held else batch
-        borders = np.zeros(max(len(whole) - 1, 0), bool)
-        for column in whole.columns[:keys]:
-            borders |= pc.fill_null(pc.not_equal(column[1:], column[:-1]), True).to_numpy(zero_copy_only=False)
-        places = np.flatnonzero(borders) + (0 if held else 1)
-        if len(places):
-            held.append(batch.slice(0, places[-1]))
-            yield pa.concat_batches(held)
-            held = [batch.slice(places[-1])]
+        borders = np.flatnonzero(changes(whole.columns[:keys])) + (0 if held else 1)
+        if len(borders):
+            yield pa.concat_batches([*held, batch.slice(0, borders[-1])])
+            held = [batch.slice(borders[-1])]
         else:
             held.append(batch)
     if held:

@@ -71,3 +71,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Re
             held.append(batch)
     if held:
         yield pa.concat_batches(held)
+
+
+def single_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """One batch per group of sorted rows that are equal in the first ``keys`` columns."""
+    for batch in whole_groups(batches, keys):
+        borders = np.r_[0, np.flatnonzero(changes(batch.columns[:keys])) + 1, len(batch)]
+        for first, last in zip(borders[:-1], borders[1:]):
+            yield batch.slice(first, last - first)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from plover.plans.access import ACCESS_TOPIC, RECORD_FIELDS, decode
 from plover.session import scratch_path
-from plover.streaming.batches import prepare, read_batches, unseen, write_batch
+from plover.streaming.batches import SeenOffsets, prepare, read_batches, write_batch
 from plover.streaming.sources import table_stream
 
 ROWS = (T.StructType().add("partition", "integer").add("offset", "long").add("key", "string").add("value", "string")
@@ -36,15 +36,23 @@ def ingest_rows(messages: DataFrame) -> DataFrame:
 
 def start_access_ingest(envelopes: DataFrame, sink_path: str, checkpoint: str, trigger: dict | None = None,
                         topic: str = ACCESS_TOPIC, then: Callable[[DataFrame, int], None] | None = None):
-    """Write the topic's messages batch by batch; ``then`` gets each batch's rows as written."""
+    """Write the topic's messages batch by batch; ``then`` gets each batch's rows as written.
+
+    A batch without messages of the topic writes nothing.
+    """
     spark = envelopes.sparkSession
     prepare(spark, sink_path, ROWS)
+    seen = SeenOffsets(spark, sink_path, {"partition": "int"})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         messages = batch.where(F.col("topic") == topic)
-        write_batch(ingest_rows(unseen(messages, sink_path, batch_id, ROWS, ["partition"])), sink_path, batch_id)
-        if then:
-            then(read_batches(spark, sink_path, ROWS).where(F.col("batch_id") == batch_id), batch_id)
+        written = spark.createDataFrame([], ROWS)
+        if not messages.isEmpty():
+            write_batch(ingest_rows(seen.unseen(messages, batch_id)), sink_path, batch_id)
+            written = spark.read.schema(ROWS).parquet(f"{sink_path}/batch_id={batch_id}")
+            if then:
+                then(written, batch_id)
+        seen.add(written, batch_id)
 
     return (envelopes.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

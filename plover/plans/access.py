@@ -16,7 +16,7 @@ from plover.functions.scalars import wall_clock_millis
 from plover.functions.json_fields import double_field, int_field, parse_object, text_field
 from plover.session import save, scratch_path
 from plover.sources.messages import publish
-from plover.sources.tables import read_table
+from plover.sources.tables import over_all_cores, read_table
 
 ACCESS_TOPIC = "access"
 RECORD_FIELDS = ["time", "longitude", "latitude", "openid", "page", "evnet_type"]
@@ -123,13 +123,17 @@ def distinct_visitors_approx(recs: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def late_events(recs: DataFrame, late_after_ms: int = LATE_AFTER_MS) -> DataFrame:
-    """Broker time minus event time per record, summarised per partition."""
-    timed = event_millis(recs)
-    delay = wall_clock_millis(F.col("timestamp")) - F.col("event_ms")
+    """Broker time minus event time per record, summarised per partition.
+
+    Every time that is integer text counts, also one that is no calendar time. A largest delay that
+    64 bits can't hold is null.
+    """
+    timed = recs.withColumn("event_ms", integer_time()).where("event_ms is not null")
+    delay = wall_clock_millis(F.col("timestamp")).cast("decimal(20,0)") - F.col("event_ms").cast("decimal(20,0)")
     return (timed.select("partition", delay.alias("delay"))
             .groupBy("partition").agg(F.count(F.lit(1)).alias("records"),
                                       F.count(F.when(F.col("delay") > late_after_ms, 1)).alias("late"),
-                                      F.max("delay").alias("max_delay_ms")))
+                                      F.max("delay").try_cast("bigint").alias("max_delay_ms")))
 
 
 def events_per_minute(recs: DataFrame) -> DataFrame:
@@ -160,16 +164,21 @@ def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
             .agg(F.max("high").alias("end_ms"), F.sum("n").alias("events"), F.countDistinct("page").alias("pages")))
 
 
+def _messages(spark: SparkSession, base: str) -> DataFrame:
+    return over_all_cores(read_table(spark, base, "topic_messages"), "partition", "offset")
+
+
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    return decode(access_messages(read_table(spark, base, "topic_messages")))
+    return decode(access_messages(_messages(spark, base)))
 
 
 def _records(spark: SparkSession, base: str, *fields: str) -> DataFrame:
-    return distinct_records(read_table(spark, base, "topic_messages"), *fields)
+    return distinct_records(_messages(spark, base), *fields)
 
 
-def access_reject_quarantine_job(spark: SparkSession, base: str) -> DataFrame:
-    return rejects(_decoded(spark, base))
+def access_reject_quarantine_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the rejected messages to a table of their own, at ``target`` if given, and return it as read back."""
+    return save(rejects(_decoded(spark, base)), target)
 
 
 def access_event_publish_job(spark: SparkSession, base: str, bootstrap_servers: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plover.functions.scalars import bytes_to_text, format_record, is_valid_text, text_to_bytes, wall_clock_millis
 from plover.operators.row_id import dense_row_id
 from plover.operators.versions import CELL, cell_versions, merge_cells, newest_cells, retain_versions
-from plover.session import save, scratch_path
+from plover.session import save
 from plover.sources.tables import read_table
 
 STORE_VERSIONS = 3
@@ -164,14 +164,11 @@ def _puts(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "cell_puts")
 
 
-def cell_upsert_job(spark: SparkSession, base: str, versions: int = STORE_VERSIONS) -> DataFrame:
-    """Build the store before the batch, merge the batch, and write the result as a new snapshot."""
+def cell_upsert_job(spark: SparkSession, base: str, versions: int = STORE_VERSIONS, target: str | None = None) -> DataFrame:
+    """Build the store before the batch, merge the batch, and store the result, at ``target`` if given."""
     before, batch = split_batch(_puts(spark, base))
-    store_path = scratch_path(spark, "cell_store")
-    retain_versions(cell_versions(before), versions).write.mode("errorifexists").parquet(store_path)
-    merged_path = scratch_path(spark, "cell_store")
-    merge_cells(spark.read.parquet(store_path), batch, versions).write.mode("errorifexists").parquet(merged_path)
-    return spark.read.parquet(merged_path).select(*CELL, "ts", "value")
+    store = save(retain_versions(cell_versions(before), versions), target)
+    return save(merge_cells(store, batch, versions), target).select(*CELL, "ts", "value")
 
 
 def cell_version_retention_job(spark: SparkSession, base: str, n: int = FEED_VERSIONS) -> DataFrame:
@@ -222,9 +219,9 @@ def cell_order_job(spark: SparkSession, base: str) -> DataFrame:
     return store_order(cell_upsert_job(spark, base))
 
 
-def household_cell_store_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the registry's cells as a new snapshot of the store and return it as read back."""
-    return save(household_cells(read_table(spark, base, "households")))
+def household_cell_store_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the registry's cells as a new snapshot of the store, at ``target`` if given, and return it as read back."""
+    return save(household_cells(read_table(spark, base, "households")), target)
 
 
 def cell_store_snapshot_merge_job(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.plans.warehouse import household_latest_status
+from plover.session import save
 from plover.sources.tables import read_table
 
 # Poverty-exit status values used by the household registry.
@@ -73,9 +74,12 @@ def score(model: PipelineModel, features: DataFrame, still_poor: tuple[str, ...]
 
 
 def household_exit_classifier(households: DataFrame, aid: DataFrame) -> DataFrame:
-    features = household_features(households, aid).persist()
-    model = train(labelled(features))
-    return score(model, features)
+    """Scores for all households still in poverty; none if there are none to learn from or to score."""
+    features = save(household_features(households, aid))
+    training = labelled(features)
+    if training.isEmpty():
+        return features.select("house_id", "tuopin_status", F.lit(0.0).alias("exit_probability")).where(F.lit(False))
+    return score(train(training), features)
 
 
 def household_exit_classifier_job(spark: SparkSession, base: str) -> DataFrame:

@@ -19,7 +19,7 @@ from plover.functions.scalars import composite_key, utc_day_of_millis
 from plover.operators.ordered import count_earlier, rank_in_time, top_k_per_group
 from plover.operators.row_id import row_number_within
 from plover.operators.skew import hot_keys, salted_join
-from plover.session import scratch_path
+from plover.session import save
 from plover.sources.tables import read_table
 
 INBOX_DEPTH = 2
@@ -239,43 +239,41 @@ def _hot(spark: SparkSession, base: str) -> list[int]:
     return hot_followees(read_table(spark, base, "follow_requests"))
 
 
-def _snapshot(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(spark, label)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def _snapshot(df: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write a store's table, as ``name`` below ``target`` if given, and return it as read back."""
+    return save(df, target and f"{target}/{name}")
 
 
 def apply_removals(posts: DataFrame, requests: DataFrame, unfollows: DataFrame, deleted: DataFrame,
-                   depth: int = INBOX_DEPTH) -> DataFrame:
+                   depth: int = INBOX_DEPTH, target: str | None = None) -> DataFrame:
     """Write the relation store, content store and inboxes as they stand after unfollows and deletions.
 
     ``deleted`` holds the ``post_key`` of each deleted post; the next newest post takes its place in
     the inboxes. Returns the inboxes.
     """
-    spark = posts.sparkSession
     edges = remaining_edges(requests, unfollows)
-    _snapshot(spark, relation_cells(edges), "relation_store")
-    store = _snapshot(spark, post_store(posts).join(deleted.select("post_key").distinct(), "post_key", "left_anti"),
-                      "content_store")
-    return _snapshot(spark, inbox(store, edges, depth, hot=hot_followees(requests)), "inbox")
+    _snapshot(relation_cells(edges), "relation_store", target)
+    store = _snapshot(post_store(posts).join(deleted.select("post_key").distinct(), "post_key", "left_anti"),
+                      "content_store", target)
+    return _snapshot(inbox(store, edges, depth, hot=hot_followees(requests)), "inbox", target)
 
 
-def post_content_store_job(spark: SparkSession, base: str) -> DataFrame:
-    return _snapshot(spark, _store(spark, base), "content_store")
+def post_content_store_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _snapshot(_store(spark, base), "content_store", target)
 
 
-def feed_follow_job(spark: SparkSession, base: str) -> DataFrame:
-    return _snapshot(spark, relation_cells(_edges(spark, base)), "relation_store")
+def feed_follow_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return _snapshot(relation_cells(_edges(spark, base)), "relation_store", target)
 
 
-def feed_publish_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    store = _snapshot(spark, _store(spark, base), "content_store")
-    return _snapshot(spark, inbox(store, _edges(spark, base), depth, hot=_hot(spark, base)), "inbox")
+def feed_publish_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH, target: str | None = None) -> DataFrame:
+    store = _snapshot(_store(spark, base), "content_store", target)
+    return _snapshot(inbox(store, _edges(spark, base), depth, hot=_hot(spark, base)), "inbox", target)
 
 
-def feed_follow_backfill_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    return _snapshot(spark, inbox(_store(spark, base), _edges(spark, base), depth, backfill=True,
-                                  hot=_hot(spark, base)), "inbox_backfill")
+def feed_follow_backfill_job(spark: SparkSession, base: str, depth: int = INBOX_DEPTH, target: str | None = None) -> DataFrame:
+    return _snapshot(inbox(_store(spark, base), _edges(spark, base), depth, backfill=True, hot=_hot(spark, base)),
+                     "inbox_backfill", target)
 
 
 def backfill_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from plover.functions.scalars import register_greeting
 from plover.operators.row_id import dense_row_id
-from plover.session import scratch_path
+from plover.session import save
 from plover.sources import jdbc
 from plover.sources.tables import read_table, register_catalog
 
@@ -71,7 +71,7 @@ def town_village(towns: DataFrame, villages: DataFrame) -> DataFrame:
 
 
 def kept(report: DataFrame) -> DataFrame:
-    """Keep a built report (memory, spilling to disk) for its count, its export and its readers."""
+    """Keep a built report (memory, spilling to disk) for its count and its export; release it after both."""
     return report.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -93,7 +93,7 @@ def _warehouse(spark: SparkSession, base: str, database: str | None = None) -> d
 def report_aid_by_town_job(spark: SparkSession, base: str, url: str | None = None,
                            properties: dict | None = None, database: str | None = None) -> DataFrame:
     tables = _warehouse(spark, base, database)
-    report = kept(aid_by_town(tables["towns"], tables["aid_records"]))
+    report = save(aid_by_town(tables["towns"], tables["aid_records"]))
     export_report(report, url or jdbc.embedded_url(), AID_BY_TOWN_TABLE, properties)
     return report
 
@@ -101,7 +101,7 @@ def report_aid_by_town_job(spark: SparkSession, base: str, url: str | None = Non
 def report_household_profile_job(spark: SparkSession, base: str, url: str | None = None,
                                  properties: dict | None = None, database: str | None = None) -> DataFrame:
     tables = _warehouse(spark, base, database)
-    report = kept(household_profile(tables["towns"], tables["households"]))
+    report = save(household_profile(tables["towns"], tables["households"]))
     export_report(report, url or jdbc.embedded_url(), HOUSEHOLD_PROFILE_TABLE, properties)
     return report
 
@@ -109,7 +109,7 @@ def report_household_profile_job(spark: SparkSession, base: str, url: str | None
 def report_town_village_job(spark: SparkSession, base: str, url: str | None = None,
                             properties: dict | None = None, database: str | None = None) -> DataFrame:
     tables = _warehouse(spark, base, database)
-    report = kept(town_village(tables["towns"], tables["villages"]))
+    report = save(town_village(tables["towns"], tables["villages"]))
     export_report(report, url or jdbc.embedded_url(), TOWN_VILLAGE_TABLE, properties)
     return report
 
@@ -163,7 +163,7 @@ def report_preview(report: DataFrame, rows: int = 20) -> DataFrame:
 
 def report_preview_job(spark: SparkSession, base: str) -> DataFrame:
     tables = _warehouse(spark, base)
-    preview = report_preview(kept(aid_by_town(tables["towns"], tables["aid_records"])))
+    preview = report_preview(save(aid_by_town(tables["towns"], tables["aid_records"])))
     preview.orderBy("id").show(20, truncate=False)
     return preview
 
@@ -207,12 +207,9 @@ def household_latest_status(households: DataFrame) -> DataFrame:
     return latest.select("house_id", *[F.col(f"r.{c}").alias(c) for c in HOUSEHOLD_COLUMNS[1:]])
 
 
-def household_latest_status_job(spark: SparkSession, base: str) -> DataFrame:
-    """Write the reduced registry as a new snapshot and return it as read back."""
-    latest = household_latest_status(read_table(spark, base, "households"))
-    path = scratch_path(spark, "household_registry")
-    latest.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def household_latest_status_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Write the reduced registry as a new snapshot, at ``target`` if given, and return it as read back."""
+    return save(household_latest_status(read_table(spark, base, "households")), target)
 
 
 def aid_per_household(aid: DataFrame, households: DataFrame) -> DataFrame:

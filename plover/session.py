@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plover.sources.snapshots import replace_table
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -61,11 +63,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def save(df: DataFrame) -> DataFrame:
+def save(df: DataFrame, target: str | None = None) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, which cuts its lineage.
 
-    The files are compressed Parquet, much smaller than a checkpoint of the same rows.
+    The files are compressed Parquet, much smaller than a checkpoint of the same rows. With
+    ``target`` the rows become the content of the table there instead (``plover.sources.snapshots``).
     """
+    if target:
+        return replace_table(df, target)
     path = scratch_path(df.sparkSession, "saved")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

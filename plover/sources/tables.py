@@ -14,6 +14,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def over_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt to all cores by ``keys`` where so few tasks read them that most cores would idle.
+
+    Costly work on each row is then done in parallel. A table large enough for all cores stays as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if table.rdd.getNumPartitions() < cores else table
+
+
 def register_catalog(spark: SparkSession, base: str, database: str, names: list[str]) -> None:
     """Expose tables under ``database.name`` so jobs read them by qualified catalog name.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from plover.functions.scalars import composite_key
 from plover.operators.ordered import top_k_per_group
@@ -24,6 +25,7 @@ from plover.plans.feed import (INBOX_DEPTH, follow_edges, hot_followees, inbox,
                                 resolve_pointers)
 from plover.session import scratch_path
 from plover.sources.tables import read_table
+from plover.streaming.batches import prepare, read_batches
 from plover.streaming.sources import table_stream
 
 
@@ -35,6 +37,8 @@ def _store_rows(posts: DataFrame) -> DataFrame:
 
 
 EDGE_BUCKETS = 256
+STORE = T.StructType().add("post_key", "string").add("post_seq", "long").add("author", "string").add("ts_ms", "long").add("content", "string")
+INBOX = T.StructType().add("reader", "string").add("author", "string").add("post_key", "string").add("ts_ms", "long")
 
 
 def followee_bucket(col: str, buckets: int = EDGE_BUCKETS):
@@ -47,9 +51,9 @@ def edge_store(edges: DataFrame, path: str, buckets: int = EDGE_BUCKETS) -> Data
     A micro-batch then reads only the buckets of its own authors (partition pruning
     on a list of at most ``buckets`` values) instead of the whole edge table.
     """
-    (edges.select("follower", "followee", "since_ms", followee_bucket("followee", buckets).alias("fan_bucket"))
-     .write.partitionBy("fan_bucket").mode("errorifexists").parquet(path))
-    return edges.sparkSession.read.parquet(path)
+    rows = edges.select("follower", "followee", "since_ms", followee_bucket("followee", buckets).alias("fan_bucket"))
+    rows.write.partitionBy("fan_bucket").mode("errorifexists").parquet(path)
+    return edges.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def publish_batch(root: str, edges: DataFrame, depth: int, hot: list[int] | None = None,
@@ -79,19 +83,21 @@ def start_feed_publish(posts: DataFrame, edges: DataFrame, root: str, checkpoint
     Pass an ``edge_store`` and its ``buckets`` to read only the touched edge partitions per batch.
     """
     hot = hot_keys(edges, "followee") if hot is None else hot
+    prepare(edges.sparkSession, f"{root}/store", STORE)
+    prepare(edges.sparkSession, f"{root}/inbox", INBOX)
     return (posts.writeStream.foreachBatch(publish_batch(root, edges, depth, hot, buckets))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def current_store(spark: SparkSession, root: str) -> DataFrame:
-    rows = spark.read.parquet(f"{root}/store")
+    rows = read_batches(spark, f"{root}/store", STORE)
     return (rows.groupBy("post_key").agg(F.max(F.struct("post_seq", "author", "ts_ms", "content")).alias("p"))
             .select("post_key", "p.author", "p.ts_ms", "p.content"))
 
 
 def current_inbox(spark: SparkSession, root: str, depth: int = INBOX_DEPTH) -> DataFrame:
-    pointers = (spark.read.parquet(f"{root}/inbox").select("reader", "author", "post_key", "ts_ms")
+    pointers = (read_batches(spark, f"{root}/inbox", INBOX).select("reader", "author", "post_key", "ts_ms")
                 .dropDuplicates(["reader", "post_key"]))
     return top_k_per_group(pointers, ["reader", "author"], [F.col("ts_ms").desc()], depth)
 

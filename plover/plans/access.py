@@ -142,38 +142,47 @@ def events_per_minute(recs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
-    """Visits: each visitor's events with no pause longer than ``pause_ms``.
+def timed_visits(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
+    """The records of visitors with an integer time, which is ``ms``, and its ``slot`` of ``pause_ms``.
 
-    Events in one slot of ``pause_ms`` always share a visit, so they are reduced to one row per
-    visitor and slot before the slots are chained. However busy a visitor is, its window holds one
-    row per slot of time. Records without a visitor or an integer time are left out.
+    Events of a visitor in one slot always share a visit.
     """
-    ms, width = F.col("ms"), F.lit(pause_ms)
-    slot = F.expr(f"ms div {pause_ms}") - F.when(ms % width < 0, 1).otherwise(0)
-    timed = recs.select("openid", "page", integer_time().alias("ms")).where("openid IS NOT NULL AND ms IS NOT NULL")
-    visited = save(timed.groupBy("openid", slot.alias("slot"), "page").agg(
-        F.min("ms").alias("low"), F.max("ms").alias("high"), F.count(F.lit(1)).alias("n")))
+    slot = F.expr(f"ms div {pause_ms}") - F.when(F.col("ms") % F.lit(pause_ms) < 0, 1).otherwise(0)
+    return recs.withColumn("ms", integer_time()).where("openid IS NOT NULL AND ms IS NOT NULL").withColumn("slot", slot)
+
 
+def visit_starts(slots: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
+    """``(openid, slot, start_ms)``: the start of the visit that each slot belongs to, from its first and last event."""
     in_time = Window.partitionBy("openid").orderBy("slot")
-    slots = visited.groupBy("openid", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     pause = F.col("low").cast("decimal(20,0)") - F.lag("high").over(in_time).cast("decimal(20,0)")
     opened = slots.withColumn("opens", F.when(F.coalesce(pause > pause_ms, F.lit(True)), F.col("low")))
-    starts = opened.select("openid", "slot", F.last("opens", ignorenulls=True).over(in_time).alias("start_ms"))
-    return (visited.join(starts, ["openid", "slot"]).groupBy("openid", "start_ms")
+    return opened.select("openid", "slot", F.last("opens", ignorenulls=True).over(in_time).alias("start_ms"))
+
+
+def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
+    """Visits: each visitor's events with no pause longer than ``pause_ms``.
+
+    Events are reduced to one row per visitor, slot and page before the slots are chained. However
+    busy a visitor is, its window holds one row per slot of time. Records without a visitor or an
+    integer time are left out.
+    """
+    visited = save(timed_visits(recs, pause_ms).groupBy("openid", "slot", "page").agg(
+        F.min("ms").alias("low"), F.max("ms").alias("high"), F.count(F.lit(1)).alias("n")))
+    slots = visited.groupBy("openid", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return (visited.join(visit_starts(slots, pause_ms), ["openid", "slot"]).groupBy("openid", "start_ms")
             .agg(F.max("high").alias("end_ms"), F.sum("n").alias("events"), F.countDistinct("page").alias("pages")))
 
 
-def _messages(spark: SparkSession, base: str) -> DataFrame:
+def message_log(spark: SparkSession, base: str) -> DataFrame:
     return over_all_cores(read_table(spark, base, "topic_messages"), "partition", "offset")
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    return decode(access_messages(_messages(spark, base)))
+    return decode(access_messages(message_log(spark, base)))
 
 
 def _records(spark: SparkSession, base: str, *fields: str) -> DataFrame:
-    return distinct_records(_messages(spark, base), *fields)
+    return distinct_records(message_log(spark, base), *fields)
 
 
 def access_reject_quarantine_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -225,6 +225,27 @@ def home_page(store: DataFrame, edges: DataFrame, reader: str, depth: int = INBO
     return number_pages(home_pointers(store, edges, reader, depth)).drop("reader")
 
 
+def lookup_audit(store: DataFrame, edges: DataFrame) -> DataFrame:
+    """What the substring look-up returns for every user: own posts, and those of how many other authors.
+
+    ``<uid>_`` can only end where an author's name, followed by ``_``, has an underscore. So each
+    author is listed under the endings before these, of the lengths that uids have, and users meet
+    authors by equality. Posts are counted per author first.
+    """
+    authors = save(store.groupBy("author").agg(F.count(F.lit(1)).alias("posts")))
+    users = save(edges.select(F.explode(F.array("follower", "followee")).alias("uid")).unionByName(authors.select(F.col("author").alias("uid"))).distinct())
+    lengths = [r[0] for r in users.select(F.length(F.lower("uid"))).distinct().collect()]
+    named = authors.select("posts", F.concat(F.lower("author"), F.lit("_")).alias("name"), F.array(*map(F.lit, lengths)).cast("array<int>").alias("lengths"))
+    endings = F.expr("""array_distinct(flatten(transform(filter(sequence(1, length(name)), p -> substring(name, p, 1) = '_'),
+                        p -> transform(filter(lengths, n -> n < p), n -> substring(name, p - n, n)))))""")
+    returned = (named.select("posts", F.explode(endings).alias("ending")).groupBy("ending")
+                .agg(F.sum("posts").alias("all_posts"), F.count(F.lit(1)).alias("all_authors")))
+    own = F.coalesce("posts", F.lit(0))
+    return (users.join(returned, F.lower("uid") == F.col("ending"), "left").join(authors, F.col("uid") == F.col("author"), "left")
+            .select("uid", own.cast("bigint").alias("own_posts"), (F.coalesce("all_posts", F.lit(0)) - own).alias("foreign_posts"),
+                    (F.coalesce("all_authors", F.lit(0)) - F.when(F.col("posts").isNull(), 0).otherwise(1)).cast("bigint").alias("foreign_authors")))
+
+
 # Jobs over the tables under ``base``.
 
 def _store(spark: SparkSession, base: str) -> DataFrame:
@@ -280,6 +301,16 @@ def backfill_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:
     return backfill_stamps(_store(spark, base), _edges(spark, base))
 
 
+def archive_version_stamps_job(spark: SparkSession, base: str) -> DataFrame:
+    """Version stamps for posts taken over from older services, whose times have fewer digits; with each post's time."""
+    stamps = backfill_stamps(post_store(read_table(spark, base, "archive_posts")), _edges(spark, base))
+    return stamps.select("reader", "author", "post_key", F.substring_index("post_key", "_", -1).cast("bigint").alias("ts_ms"), "version")
+
+
+def post_lookup_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    return lookup_audit(_store(spark, base), _edges(spark, base))
+
+
 def stored_timeline(inbox_rows: DataFrame, content: DataFrame, depth: int = INBOX_DEPTH) -> DataFrame:
     """Every reader's home page from stored pointers and posts.
 
@@ -441,3 +472,21 @@ SELECT reader, CAST(row_number() OVER (PARTITION BY reader ORDER BY author, vers
        author, post_key, version, content
 FROM newest JOIN content_store USING (post_key) WHERE age <= 2
 """
+
+POST_LOOKUP_AUDIT_SQL = f"""
+WITH authors AS (SELECT author, count(*) AS posts FROM ({STORE_SQL}) s GROUP BY 1),
+users AS (SELECT author AS uid FROM authors UNION SELECT follower FROM ({EDGES_SQL}) e UNION SELECT followee FROM ({EDGES_SQL}) f)
+SELECT uid, CAST(coalesce(sum(posts) FILTER (WHERE author = uid), 0) AS BIGINT) AS own_posts,
+       CAST(coalesce(sum(posts) FILTER (WHERE author <> uid), 0) AS BIGINT) AS foreign_posts,
+       count(author) FILTER (WHERE author <> uid) AS foreign_authors
+FROM users LEFT JOIN authors ON contains(lower(author) || '_', lower(uid) || '_') GROUP BY uid
+"""
+
+ARCHIVE_VERSION_STAMPS_SQL = f"""
+SELECT reader, author, post_key, ts_ms, CAST(version AS BIGINT) AS version
+FROM (SELECT e.follower AS reader, s.author, s.post_key, s.ts_ms,
+             e.since_ms + row_number() OVER (PARTITION BY e.follower, s.author ORDER BY s.post_key) - 1 AS version,
+             row_number() OVER (PARTITION BY e.follower, s.author ORDER BY s.post_key DESC) AS back
+      FROM ({EDGES_SQL}) e JOIN ({STORE_SQL.replace("FROM posts", "FROM archive_posts")}) s ON s.author = e.followee AND s.ts_ms < e.since_ms) x
+WHERE back <= 2
+"""

@@ -5,7 +5,8 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from plover.llm.neighbours import Tables, best_candidates, nearest, nearest_vectors_job
+from plover.llm.neighbours import best_candidates, nearest, nearest_vectors_job
+from tests.oracle import rows_of
 
 
 def test_recall_against_brute_force(spark):
@@ -37,12 +38,24 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert nearest(vectors.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_rows_with_the_query_id_are_candidates(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0]), (0, [2.0, 0.0]), (0, [2.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
+    found = sorted(tuple(r) for r in nearest(vectors, F.col("id") == 0).collect())
+    first, other = [(0, 1, 0, 2.0), (0, 2, 0, 2.0), (0, 3, 1, 1.0)], [(0, 1, 0, 4.0), (0, 2, 0, 2.0), (0, 3, 1, 2.0)]
+    assert found == sorted(first + 2 * other)
+
+
+def test_the_result_does_not_depend_on_partitions(spark, sf001):
+    vectors = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    once, often = (rows_of(nearest(vectors.repartition(n), F.col("id") % 20 == 0)) for n in (1, 40))
+    assert once == often and len(once) == 500
+
+
 def test_equal_vectors_score_alike_wherever_they_stand():
     vectors = np.random.default_rng(5).normal(size=(501, 64))
     ids, both = np.arange(1002), np.vstack([vectors, vectors])
-    tables = Tables(64, np.linalg.norm(vectors, axis=1).max())
-    queries = (ids[:100] + 10_000, vectors[:100], *tables.queries(vectors[:100]))
-    for query, found, scores in best_candidates(tables, queries, ids, both, 1000):
+    queries = (ids[:100] + 10_000, ids[:100], vectors[:100])
+    for query, _, found, scores in best_candidates(queries, (ids, ids, both), 1000):
         pairs = found.reshape(-1, 2)
         assert len(query) == 100_000 and (pairs[:, 1] - pairs[:, 0] == 501).all()
         assert (scores[::2] == scores[1::2]).all()

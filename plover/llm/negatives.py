@@ -98,7 +98,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_column: str = "vec_
                             F.expr(f"transform(vector, c -> floor({scale}D * c))").alias("x")))
     anchors = rows.where(is_anchor)
     blocks = max(-(-anchors.count() // ANCHOR_BLOCK), 1)
-    parts = max(-(-rows.count() // CANDIDATE_BLOCK), int(spark.conf.get("spark.sql.shuffle.partitions")) // blocks, 1)
+    parts = max(-(-rows.count() // CANDIDATE_BLOCK), spark.sparkContext.defaultParallelism // blocks, 1)
     empty = F.array().cast("array<long>")
 
     def pairs(chosen: DataFrame) -> DataFrame:

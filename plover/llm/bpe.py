@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import ranges
+from plover.llm.columns import unused
 from plover.session import save
 from plover.sources.tables import read_table
 
@@ -289,8 +290,10 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text") -> DataFra
     """``docs`` with ``ids_`` (packed little-endian 32-bit ids) and ``decoded_``, the text read back from them.
 
     ``definition`` is the content of a tokenizer file. A null text counts as empty. Strings of
-    special tokens inside a text become those tokens.
+    special tokens inside a text become those tokens. Where ``docs`` has a column of a new name
+    already, the new one gets underscores, so texts can be encoded by several tokenizers.
     """
+    names = [unused(docs, "ids_"), unused(docs, "decoded_")]
     tokenizer = WordTokenizer(definition)
     shared = docs.sparkSession.sparkContext.broadcast((definition, build_lexicon(docs, tokenizer, text)))
 
@@ -303,9 +306,9 @@ def with_tokens(docs: DataFrame, definition: str, text: str = "text") -> DataFra
                 ids = codec.encode([value.as_py() or "" for value in part.column(text)])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.binary()).cast(pa.string())],
-                    [*part.schema.names, "ids_", "decoded_"])
+                    [*part.schema.names, *names])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("ids_", T.BinaryType()), T.StructField("decoded_", T.StringType())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(names[0], T.BinaryType()), T.StructField(names[1], T.StringType())]))
 
 
 def tokenizer_file(folder: str | None = None) -> str:

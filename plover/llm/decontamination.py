@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import ranges, text_blocks, words_at
+from plover.llm.columns import unused
+from plover.session import save
 from plover.sources.tables import read_table
 
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -160,7 +162,7 @@ def find_windows(tables: list[PatternTable], items: dict[bytes, list[str]], data
     return n_words, spans
 
 
-def _searcher(broadcast, text: str, first: bool):
+def _searcher(broadcast, text: str, first: bool, names: list[str]):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = broadcast.value
         tables = pattern_tables(list(items))
@@ -173,9 +175,9 @@ def _searcher(broadcast, text: str, first: bool):
             if first:
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(np.concatenate(counts)), pa.array(hits, pa.list_(SPAN))],
-                    [*batch.schema.names, "n_words_", "hits_"])
+                    [*batch.schema.names, *names])
             else:
-                hits = [old + new for old, new in zip(batch.column("hits_").to_pylist(), hits)]
+                hits = [old + new for old, new in zip(batch.columns[-1].to_pylist(), hits)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(hits, pa.list_(SPAN))], batch.schema.names)
 
     return search
@@ -197,21 +199,23 @@ def _pattern_blocks(benchmark: DataFrame, item: str, text: str, size: int) -> It
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                    item_text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Every row of ``docs`` with its word count ``n_words_`` and occurrences ``hits_``.
+    """Every row of ``docs`` with two more columns: its word count ``n_words_`` and occurrences ``hits_``.
 
     ``hits_`` lists (start, end, item) in words of the document. A null text has no words, a
-    null item id is reported as null, and repeated benchmark rows count once. The benchmark is
-    read in blocks of at most ``PATTERN_BLOCK_BYTES``; each block is one more pass over the
-    documents in the same tasks, so a benchmark of any size fits.
+    null item id is reported as null, and repeated benchmark rows count once. Where ``docs`` has a
+    column of a new name already, the new one gets underscores. The benchmark is read in blocks of
+    at most ``PATTERN_BLOCK_BYTES``. Each further block is a pass of its own over the saved result of
+    the one before, so a task never holds more than one block.
     """
     spark = docs.sparkSession
-    schema = T.StructType([*docs.schema.fields, T.StructField("n_words_", T.LongType()), T.StructField("hits_", SPAN_TYPE)])
+    names = [unused(docs, "n_words_"), unused(docs, "hits_")]
+    schema = T.StructType([*docs.schema.fields, T.StructField(names[0], T.LongType()), T.StructField(names[1], SPAN_TYPE)])
     found = None
     for block in _pattern_blocks(benchmark, item, item_text, window):
-        search = _searcher(spark.sparkContext.broadcast(block), text, found is None)
-        found = (docs if found is None else found).mapInArrow(search, schema)
+        search = _searcher(spark.sparkContext.broadcast(block), text, found is None, names)
+        found = (docs if found is None else save(found)).mapInArrow(search, schema)
     if found is None:
-        found = docs.mapInArrow(_searcher(spark.sparkContext.broadcast({}), text, True), schema)
+        found = docs.mapInArrow(_searcher(spark.sparkContext.broadcast({}), text, True, names), schema)
     return found
 
 
@@ -232,7 +236,8 @@ def contaminated(n_hit, n_words):
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without the contaminated rows, columns unchanged."""
     found = benchmark_hits(docs, benchmark, text)
-    return found.where(~contaminated(covered(), F.col("n_words_"))).select(*[F.col(f"`{c}`") for c in docs.columns])
+    n_words, hits = found.columns[-2:]
+    return found.where(~contaminated(covered(hits), F.col(n_words))).drop(n_words, hits)
 
 
 def benchmark_contamination_job(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,8 @@ pair's hash in the documents to the places where templates have it. Each meeting
 diagonal, the document place less the template place. A phrase stands where one diagonal has a
 vote of each of its pairs. In longer notices a word more or less moves later votes to the next
 diagonal, so neighbouring diagonals are merged before a notice counts as found. Pairs that a
-template may hold travel with their words, which confirm each vote.
+template may hold travel with their words, which confirm each vote, and the stretch of the document
+that the votes come from must be about as long as the notice.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from plover.sources.tables import read_table
 
 #: Phrases that count wherever they stand word for word.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
-#: Openings of longer notices, found with small changes too; at most 64 words each.
+#: Openings of longer notices. Those without numbers are found with small changes too.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
@@ -36,7 +37,7 @@ NOTICES = {
     "under the terms of the gnu general public license as published by the free software foundation": "gpl-notice",
     "this work is licensed under a creative commons attribution": "creative-commons",
 }
-SHARE, GAP = 0.8, 2
+GAP = 2
 ROW = T.StructType().add("at_", "long").add("hash_", "long").add("words_", "string")
 
 
@@ -57,10 +58,16 @@ class PairHashes:
         return start, end, mix((sums[end] - sums[start]) * self.down[start])
 
 
-def template_places() -> list[tuple]:
+def needed_pairs(text: str) -> int:
+    """How many of a notice's pairs must be there: all if it has a number, else all but a fifth, or but those of one word."""
+    pairs = len(text.split()) - 1
+    return pairs if any(c.isdigit() for c in text) else max(min(pairs - 2, -(-pairs * 4 // 5)), 1)
+
+
+def template_places(templates: list[str]) -> list[tuple]:
     """``(hash, words, template, place)`` of every pair of every template."""
     hashes, rows = PairHashes(), []
-    for number, text in enumerate([*PHRASES, *NOTICES]):
+    for number, text in enumerate(templates):
         coded = text.encode()
         stream, _ = word_stream(np.frombuffer(coded, np.uint8), np.array([0, len(coded)]))
         words = text.split()
@@ -93,35 +100,45 @@ def _pairs(known: np.ndarray):
     return run
 
 
-def license_scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+def license_scan(docs: DataFrame, id_column: str = "doc_id", text: str = "text", notices: dict[str, str] = NOTICES) -> DataFrame:
     """``(id_, n_words, places, notices, score)`` per document.
 
+    ``notices`` maps texts to labels: lower-case words with single spaces, two at least, up to whole licences.
+
     ``places`` lists (start, label) of every phrase, ``notices`` the labels of notices found, and
     ``score`` is the largest share of a found template's pairs, 0 without any. A null text has no
     words. Every row is a document of its own, also where ids repeat or are null: rows are numbered,
     and the votes are saved with the numbers.
     """
     spark = docs.sparkSession
-    places = template_places()
+    texts = [*PHRASES, *notices]
+    places = template_places(texts)
     templates = spark.createDataFrame([(0, None, -1, 0), *places], "hash_ long, its_words string, template int, place long")
     row = F.struct(F.monotonically_increasing_id().alias("n"), F.col(id_column).alias("id"))
     source = docs.select(row.alias("row_"), F.col(text).alias("text_"))
     pairs = source.mapInArrow(_pairs(np.unique([p[0] for p in places])), T.StructType([source.schema["row_"], *ROW.fields]))
     met = save(pairs.join(F.broadcast(templates), "hash_").where(F.col("words_").eqNullSafe(F.col("its_words")))
                .select(F.col("row_.n").alias("row_"), F.col("row_.id").alias("id_"), "template", "at_", "place"))
-    votes = (met.groupBy("row_", "id_", "template", (F.col("at_") - F.col("place")).alias("diagonal"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(place as int)))").alias("found")))
-    sizes = F.array(*[F.lit(len(t.split()) - 1) for t in [*PHRASES, *NOTICES]])
-    labels = F.array(*[F.lit(x) for x in [*PHRASES.values(), *NOTICES.values()]])
+    # The template places with a vote, as bits of one number for each 64 of them.
+    part, bit = F.expr("cast(place div 64 as int)"), F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))")
+    votes = (met.groupBy("row_", "id_", "template", (F.col("at_") - F.col("place")).alias("diagonal"), part.alias("part"))
+             .agg(bit.alias("found"), F.min("at_").alias("first"), F.max("at_").alias("last")))
+    per_template = lambda values: F.get(F.array(*map(F.lit, values)), F.col("template"))
     along = Window.partitionBy("row_", "template").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > GAP, F.lit(True)) | (F.col("template") < len(PHRASES))
     merged = (votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))
-              .groupBy("row_", "id_", "template", "span").agg(F.min("diagonal").alias("start"), F.expr("bit_or(found)").alias("found")))
+              .groupBy("row_", "id_", "template", "span", "part")
+              .agg(F.min("diagonal").alias("start"), F.expr("bit_or(found)").alias("found"), F.min("first").alias("first"), F.max("last").alias("last"))
+              .groupBy("row_", "id_", "template", "span")
+              .agg(F.min("start").alias("start"), F.sum(F.bit_count("found")).alias("pairs"), (F.max("last") - F.min("first") + 1).alias("length")))
     known = F.col("template") >= 0
-    share = F.when(known, F.bit_count("found") / F.get(sizes, F.col("template")))
     phrase = known & (F.col("template") < len(PHRASES))
-    counted = merged.withColumn("share", share).withColumn("label", F.get(labels, F.col("template"))).where(
-        ~known | (F.col("share") == 1) | (~phrase & (F.col("share") >= SHARE)))
+    sizes = [len(t.split()) - 1 for t in texts]
+    needed = [n if i < len(PHRASES) else needed_pairs(t) for i, (t, n) in enumerate(zip(texts, sizes))]
+    longest = [n + GAP + n // 4 for n in sizes]
+    counted = (merged.withColumn("share", F.when(known, F.col("pairs") / per_template(sizes)))
+               .withColumn("label", per_template([*PHRASES.values(), *notices.values()]))
+               .where(~known | ((F.col("pairs") >= per_template(needed)) & (F.col("length") <= per_template(longest)))))
     return counted.groupBy("row_", "id_").agg(
         F.max(F.when(~known, F.col("start"))).alias("n_words"),
         F.sort_array(F.collect_list(F.when(phrase, F.struct("start", "label")))).alias("places"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import text_blocks
+from plover.llm.columns import unused
 from plover.session import save
 from plover.sources.tables import read_table
 
@@ -191,7 +192,12 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: s
 
 
 def with_score(docs: DataFrame, network: Network, text: str = "text", score: str = "score_") -> DataFrame:
-    """``docs`` with the probability of being good; a null text scores as an empty one."""
+    """``docs`` with one more column, the probability of being good; a null text scores as an empty one.
+
+    If ``docs`` has a column named ``score`` already, the new one gets underscores.
+    """
+    score = unused(docs, score)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [network.score(data, offsets) for _, _, data, offsets in text_blocks(batch.column(text), 1 << 18)]
@@ -204,7 +210,7 @@ def with_score(docs: DataFrame, network: Network, text: str = "text", score: str
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows that score below ``ACCEPTED``."""
     scored = with_score(docs, learn(docs, labels))
-    return scored.where(F.col("score_") >= ACCEPTED).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return scored.where(F.col(scored.columns[-1]) >= ACCEPTED).drop(scored.columns[-1])
 
 
 def document_quality_job(spark: SparkSession, base: str) -> DataFrame:

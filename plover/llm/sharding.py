@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.llm.columns import column, unused
 from plover.sources.tables import read_table
 
 SLOTS = 65_537
@@ -39,11 +40,15 @@ def claim_slots(shards: list[str], slots: int = SLOTS) -> np.ndarray:
 
 
 def with_shard(rows: DataFrame, key: str, shards: list[str]) -> DataFrame:
-    """``rows`` with ``slot_`` and ``shard_``. Rows with equal keys meet in one shard; null is a key like any other."""
+    """``rows`` with two more columns, ``slot_`` and ``shard_``, which get underscores where ``rows`` has such names.
+
+    Rows with equal keys meet in one shard; null is a key like any other.
+    """
+    slot, shard = unused(rows, "slot_"), unused(rows, "shard_")
     owner = claim_slots(shards)
-    table = rows.sparkSession.createDataFrame([(i, shards[s]) for i, s in enumerate(owner.tolist())], "slot_ long, shard_ string")
-    placed = rows.withColumn("slot_", F.pmod(F.xxhash64(F.col(key)), F.lit(SLOTS)))
-    return placed.join(F.broadcast(table), "slot_").select(*[F.col(f"`{c}`") for c in rows.columns], "slot_", "shard_")
+    table = rows.sparkSession.createDataFrame([(i, shards[s]) for i, s in enumerate(owner.tolist())], f"{slot} long, {shard} string")
+    placed = rows.withColumn(slot, F.pmod(F.xxhash64(F.col(column(key))), F.lit(SLOTS)))
+    return placed.join(F.broadcast(table), slot).select(*map(column, rows.columns), slot, shard)
 
 
 def document_shards_job(spark: SparkSession, base: str) -> DataFrame:

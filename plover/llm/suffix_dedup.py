@@ -29,12 +29,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plover.llm.blocks import ranges, text_blocks, words_at
+from plover.llm.columns import column
 from plover.session import save
 from plover.sources.tables import read_table
 
 LENGTH = 200
 GRAM = 32
 STEP = 57
+#: A bucket is sorted in memory, so there are more of them the more text there is.
+BUCKET_BYTES = 1 << 26
 PIECE = 1 << 20
 INDEX_BITS = 21
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -195,10 +198,10 @@ def _compare_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from table.to_batches(max_chunksize=1 << 16)
 
 
-def repeated_suffixes(suffixes: DataFrame) -> DataFrame:
+def repeated_suffixes(suffixes: DataFrame, text_bytes: int) -> DataFrame:
     """The suffixes that share their first token with another one, and in ``shared_`` how many tokens (1 or 2)."""
     spark = suffixes.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // BUCKET_BYTES)
     schema = T.StructType([*suffixes.schema.fields, T.StructField("shared_", T.IntegerType()),
                            T.StructField("witness_", T.BooleanType()), T.StructField("edge_", T.IntegerType())])
     found = (suffixes.repartitionByRange(buckets, "lead_", "rest_", "id_", "at_").mapInArrow(_compare_bucket, schema)
@@ -252,15 +255,16 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     rows = _keyed(docs, id_column, text)
     schema = (T.StructType([rows.schema["id_"]]).add("text_", "long").add("at_", "long").add("n_", "integer")
               .add("lead_", "long").add("rest_", "long"))
-    found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema))
+    size = rows.agg(F.sum(F.octet_length("body_"))).first()[0] or 0
+    found = repeated_suffixes(rows.mapInArrow(_segment_rows, schema), size)
     unsure = (found.where("shared_ = 1 or witness_").groupBy("id_", "text_")
-              .agg(F.collect_list(F.expr("at_ * 256 + n_")).alias("unsure_")))
+              .agg(F.collect_set(F.expr("at_ * 256 + n_")).alias("unsure_")))
     on = [F.col("d.id_").eqNullSafe(F.col("u.id_")), F.col("d.text_") == F.col("u.text_")]
     listed = (_packed(rows).alias("d").join(unsure.alias("u"), on)
               .select("d.id_", "d.text_", "d.body_", "u.unsure_", "d.size_"))
-    single = repeated_suffixes(listed.mapInArrow(_single_suffixes, schema))
+    single = repeated_suffixes(listed.mapInArrow(_single_suffixes, schema), size)
     return (found.unionByName(single).where("shared_ = 2").groupBy("id_", "text_")
-            .agg(F.collect_list(F.struct("at_", "n_")).alias("spans_")))
+            .agg(F.collect_set(F.struct("at_", "n_")).alias("spans_")))
 
 
 def _cut(body: bytes, at: np.ndarray, count: np.ndarray) -> tuple[bytes, int]:
@@ -292,7 +296,7 @@ def _cut_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Every row of ``docs``, its text replaced by ``kept_`` (bytes), ``kept_text_`` (without
+    """``given_``, a row of ``docs`` but for its text, with ``kept_`` (bytes), ``kept_text_`` (without
     characters cut in half) and ``runs_``, the number of removed runs.
 
     A null text counts as empty. Texts shorter than ``LENGTH`` bytes never change. Repeated rows
@@ -300,8 +304,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     apart by a 64-bit hash. ``n_bytes_`` is the former length.
     """
     spans = repeated_spans(docs, id_column, text)
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = _packed(docs.select(*others, F.col(id_column).alias("id_"), text_hash(text), F.col(text).cast("binary").alias("body_")))
+    given = F.struct(*[column(c) for c in docs.columns if c != text]).alias("given_")
+    rows = _packed(docs.select(given, F.col(id_column).alias("id_"), text_hash(text), F.col(text).cast("binary").alias("body_")))
     on = [F.col("d.id_").eqNullSafe(F.col("s.id_")), F.col("d.text_") == F.col("s.text_")]
     joined = rows.alias("d").join(spans.alias("s"), on, "left").select("d.*", "s.spans_").drop("id_", "text_")
     schema = T.StructType([*[f for f in joined.schema.fields if f.name not in ("body_", "size_", "spans_")],
@@ -313,12 +317,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages cut from the text; characters cut in half go whole."""
     kept = without_repeats(docs, id_column, text)
-    return kept.select(*[F.col("kept_text_").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    return kept.select(*[F.col("kept_text_").alias(c) if c == text else F.col("given_").getField(c).alias(c) for c in docs.columns])
 
 
 def repeated_passages_job(spark: SparkSession, base: str) -> DataFrame:
     """What every document loses to passages that also stand elsewhere."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return without_repeats(docs).select(
-        "doc_id", F.col("n_bytes_").alias("n_bytes"), (F.col("n_bytes_") - F.octet_length("kept_")).alias("n_removed"),
+        "given_.doc_id", F.col("n_bytes_").alias("n_bytes"), (F.col("n_bytes_") - F.octet_length("kept_")).alias("n_removed"),
         F.col("runs_").alias("n_spans"), F.sha2("kept_", 256).alias("kept_sha256"))

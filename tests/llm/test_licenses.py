@@ -1,7 +1,7 @@
 import random
 
 from plover.llm.decontamination import WORD
-from plover.llm.licenses import NOTICES, PHRASES, document_licenses_job
+from plover.llm.licenses import NOTICES, PHRASES, document_licenses_job, license_scan
 
 
 def plain_places(text):
@@ -42,3 +42,22 @@ def test_every_row_is_a_document(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string").repartition(2).write.parquet(f"{tmp_path}/documents.parquet")
     found = [(str(r.doc_id), r.n_words, r.base_labels) for r in document_licenses_job(spark, str(tmp_path)).collect()]
     assert sorted(found) == [("1", 2, "mit"), ("1", 2, "mit"), ("1", 3, ""), ("1", 4, ""), ("None", 2, "cc-by"), ("None", 3, "")]
+
+
+def test_one_changed_word_and_changed_versions(spark):
+    texts = ["This article is licensed under a Creative Commons Attribution", "licensed under the GNU General Public License, version 2",
+             "licensed under the GNU General Public License, version 3", "licensed under CC BY-SA 4.0", "licensed under CC BY-NC 4.0",
+             " ".join(f"{w} filler words between" for w in next(t for t, label in NOTICES.items() if label == "bsd").split())]
+    found = {r.id_: r.notices for r in license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: ["creative-commons"], 1: [], 2: ["gpl-3.0"], 3: [], 4: ["cc-by-nc-4.0"], 5: []}
+
+
+def test_whole_licences_as_templates(spark):
+    """A made-up licence of 300 words; copies with some words changed, left out or added are found, half of it is not."""
+    rng = random.Random(9)
+    words = [rng.choice("abcdefghij") + rng.choice("klmnopqrst") + "xyz"[i % 3] for i in range(300)]
+    changed = [w for i, w in enumerate(words) if i % 60] + ["end"]
+    changed[100:101] = ["two", "new"]
+    texts = [" ".join(words), "Intro. " + ", ".join(changed), " ".join(words[:150]), " ".join(words[:150] + ["other"] * 400 + words[150:])]
+    found = license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), notices={" ".join(words): "own"})
+    assert {r.id_: r.notices for r in found.collect()} == {0: ["own"], 1: ["own"], 2: [], 3: []}

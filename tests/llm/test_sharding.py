@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+import xxhash
 
 from plover.llm.sharding import SLOTS, claim_slots, with_shard
 
@@ -25,3 +26,22 @@ def test_each_row_gets_one_shard(spark):
     assert len({(r.doc_id, r.shard_) for r in found}) == 501
     assert all(r.shard_ == NAMES[claim_slots(NAMES)[r.slot_]] for r in found[:3])
     assert with_shard(rows.limit(0), "doc_id", NAMES).count() == 0
+
+
+def plain_table(shards, slots):
+    """Each shard's whole order of preference is written out; in turn, each takes its first free slot."""
+    orders = []
+    for name in shards:
+        start, step = xxhash.xxh64_intdigest(name, 1) % slots, xxhash.xxh64_intdigest(name, 2) % (slots - 1) + 1
+        orders.append([(start + i * step) % slots for i in range(slots)])
+    owner = {}
+    while len(owner) < slots:
+        for shard, order in enumerate(orders):
+            if len(owner) < slots:
+                owner[next(slot for slot in order if slot not in owner)] = shard
+    return [owner[slot] for slot in range(slots)]
+
+
+@pytest.mark.parametrize("count, slots", [(1, 7), (3, 7), (7, 7), (10, 101), (40, 211)])
+def test_table_agrees_with_written_out_preferences(count, slots):
+    assert claim_slots(NAMES[:count], slots).tolist() == plain_table(NAMES[:count], slots)

@@ -54,8 +54,9 @@ def _missing(k: Column) -> Column:
     return k.isNull() | (k == F.lit("VOID"))
 
 
-def text_field(obj: Column, name: str) -> tuple[Column, Column]:
-    k = kind(obj, name)
+def text_field(obj: Column, name: str, k: Column | None = None) -> tuple[Column, Column]:
+    """Value and whether it is acceptable; ``k`` is the field's ``kind`` where a column holds it already."""
+    k = kind(obj, name) if k is None else k
     ok = _missing(k) | (k == F.lit("STRING")) | k.rlike(_NUMBER_KINDS)
     value = F.when(~_missing(k) & ok, F.try_variant_get(obj, _path(name), "string"))
     return value, ok
@@ -67,8 +68,8 @@ def string_only_field(obj: Column, name: str) -> Column:
     return F.when(k == F.lit("STRING"), F.try_variant_get(obj, _path(name), "string"))
 
 
-def double_field(obj: Column, name: str) -> tuple[Column, Column]:
-    k = kind(obj, name)
+def double_field(obj: Column, name: str, k: Column | None = None) -> tuple[Column, Column]:
+    k = kind(obj, name) if k is None else k
     as_text = F.try_variant_get(obj, _path(name), "string")
     value = (F.when(_missing(k), F.lit(0.0))
              .when(k.rlike(_NUMBER_KINDS), F.try_variant_get(obj, _path(name), "double"))
@@ -76,8 +77,8 @@ def double_field(obj: Column, name: str) -> tuple[Column, Column]:
     return value, value.isNotNull()
 
 
-def int_field(obj: Column, name: str) -> tuple[Column, Column]:
-    k = kind(obj, name)
+def int_field(obj: Column, name: str, k: Column | None = None) -> tuple[Column, Column]:
+    k = kind(obj, name) if k is None else k
     as_text = F.try_variant_get(obj, _path(name), "string")
     value = (F.when(_missing(k), F.lit(0))
              .when(k.rlike(_INTEGER_KINDS), F.try_variant_get(obj, _path(name), "int"))

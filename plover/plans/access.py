@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plover.functions.scalars import wall_clock_millis
-from plover.functions.json_fields import double_field, int_field, parse_object, text_field
+from plover.functions.json_fields import double_field, int_field, kind, parse_object, text_field
 from plover.session import save, scratch_path
 from plover.sources.messages import publish
 from plover.sources.tables import over_all_cores, read_table
@@ -46,28 +46,27 @@ def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPI
 
 
 def _decoded_struct(obj: Column) -> Column:
-    time, time_ok = text_field(obj, "time")
-    lon, lon_ok = double_field(obj, "longitude")
-    lat, lat_ok = double_field(obj, "latitude")
-    openid, openid_ok = text_field(obj, "openid")
-    page, page_ok = text_field(obj, "page")
-    etype, etype_ok = int_field(obj, "evnet_type")
-    ok = obj.isNotNull() & time_ok & lon_ok & lat_ok & openid_ok & page_ok & etype_ok
-    return F.struct(time.alias("time"), lon.alias("longitude"), lat.alias("latitude"), openid.alias("openid"),
-                    page.alias("page"), etype.alias("evnet_type"),
-                    F.coalesce(ok, F.lit(False)).alias("accepted"))
+    fields = {"time": text_field, "longitude": double_field, "latitude": double_field, "openid": text_field, "page": text_field,
+              "evnet_type": int_field}
+    bound = {name: bind(obj, name, F.col(f"_kinds.{name}")) for name, bind in fields.items()}
+    ok = obj.isNotNull()
+    for _, acceptable in bound.values():
+        ok = ok & acceptable
+    return F.struct(*[value.alias(name) for name, (value, _) in bound.items()], F.coalesce(ok, F.lit(False)).alias("accepted"))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Envelope columns plus the decoded fields and ``accepted``.
 
-    The JSON is parsed once per message into a column produced by ``inline``;
-    field extraction and later filters on ``accepted`` read that column, and a
-    filter cannot be pushed beneath the generator to re-inline the parsing.
+    The JSON is parsed once per message, and each field's type is read once, into columns produced
+    by ``inline``. Field extraction and later filters on ``accepted`` read those columns, and a
+    filter cannot be pushed beneath the generators to repeat the work.
     """
     cols = messages.columns
     parsed = messages.select(*cols, F.inline(F.array(F.struct(parse_object(F.col("value")).alias("_obj")))))
-    return parsed.select(*cols, _decoded_struct(F.col("_obj")).alias("_d")).select(*cols, "_d.*")
+    kinds = F.struct(*[kind(F.col("_obj"), name).alias(name) for name in RECORD_FIELDS])
+    typed = parsed.select(*cols, "_obj", F.inline(F.array(F.struct(kinds.alias("_kinds")))))
+    return typed.select(*cols, _decoded_struct(F.col("_obj")).alias("_d")).select(*cols, "_d.*")
 
 
 def records(decoded: DataFrame) -> DataFrame:

@@ -14,13 +14,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+#: Rows that take long to work on are worth a shuffle from about so many bytes on.
+WORTH_DEALING = 1 << 20
+
+
 def over_all_cores(table: DataFrame, *keys: str) -> DataFrame:
     """The rows dealt to all cores by ``keys`` where so few tasks read them that most cores would idle.
 
-    Costly work on each row is then done in parallel. A table large enough for all cores stays as it is.
+    Costly work on each row, such as decoding JSON, is then done in parallel. A table large enough for
+    all cores stays as it is, and so does a tiny one.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *keys) if table.rdd.getNumPartitions() < cores else table
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return table.repartition(cores, *keys) if size > WORTH_DEALING and table.rdd.getNumPartitions() < cores else table
 
 
 def register_catalog(spark: SparkSession, base: str, database: str, names: list[str]) -> None:

@@ -16,12 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plover.plans.households import EXITED
 from plover.plans.warehouse import household_latest_status
 from plover.session import save
 from plover.sources.tables import read_table
 
-# Poverty-exit status values used by the household registry.
-EXITED = "已脱贫"
+# Poverty-exit status values used by the household registry, beside EXITED.
 STILL_POOR = ("未脱贫", "返贫", "预脱贫")
 
 CATEGORICAL = ["type", "zhipin"]

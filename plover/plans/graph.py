@@ -4,7 +4,8 @@ Ranks are iterative. Each round is one join of the edge list with the current
 per-node values and one aggregation by destination (combined map-side, so a user
 followed by a large share of everyone is reduced inside each task). Each round's
 result is checkpointed to reliable storage, which keeps lineage short and lets a
-lost executor recompute only the current round.
+lost executor recompute only the current round. The joins are sort-merge joins: a
+broadcast would bring a row per user to the driver in every round.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5) -> D
     links = (edges.where(F.col("follower") != F.col("followee"))
              .select(F.col("follower").alias("src"), F.col("followee").alias("dst")))
     degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    nodes = (graph_nodes(edges).join(degree.withColumnRenamed("src", "uid"), "uid", "left")
+    nodes = (graph_nodes(edges).join(degree.withColumnRenamed("src", "uid").hint("merge"), "uid", "left")
              .select("uid", F.coalesce("deg", F.lit(0)).alias("deg")).checkpoint())
     n = nodes.count()
     if n == 0:
@@ -55,10 +56,10 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-5) -> D
     dangling = ranks.where("deg = 0").agg(F.sum("rank")).first()[0] or 0.0
     hot = hot_keys(links, "src")
     while True:
-        share = ranks.where("deg > 0").select(F.col("uid").alias("giver"), (F.col("rank") / F.col("deg")).alias("s"))
+        share = ranks.where("deg > 0").select(F.col("uid").alias("giver"), (F.col("rank") / F.col("deg")).alias("s")).hint("merge")
         incoming = salted_join(links, share, "src", "giver", spread_by=["dst"], hot=hot).groupBy("dst").agg(F.sum("s").alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
-        updated = (ranks.join(incoming, ranks["uid"] == incoming["dst"], "left")
+        updated = (ranks.join(incoming.hint("merge"), ranks["uid"] == incoming["dst"], "left")
                    .select("uid", "deg",
                            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
                            F.col("rank").alias("prev"))

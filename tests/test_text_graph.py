@@ -92,6 +92,18 @@ def test_pagerank_matches_power_iteration(spark, sf0001):
         assert abs(got[v] - rank[v]) <= 1e-3 * rank[v]
 
 
+def test_pagerank_broadcasts_no_ranks(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 1), ("d", "d", 1)],
+                                  "follower string, followee string, since_ms bigint")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = {r.uid: r.rank for r in graph.pagerank(edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert set(got) == {"a", "b", "c", "d"}
+    assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
 def test_self_follow_only_user_is_own_component(spark):
     edges = spark.createDataFrame([("a", "a", 1), ("b", "c", 2)], "follower string, followee string, since_ms bigint")
     got = {r.uid: r.component for r in graph.follow_components(edges).collect()}

access_page_paths: shuffle each record once and join nothing

Symptom: access_page_paths shuffled about eight times its input: every record three times, then one row per visitor and half hour several times more.
Evidence: on 0.07 GB it wrote 563 MB and read 589 MB of shuffle data; the plan had 13 exchanges and 2 sort-merge joins, one of them only to bring a visit's start back to its rows.
Fix: records are shuffled by visitor and half hour, where one sort finds repeated messages, moves and each half hour's first and last page; visits are then chained in the window that finds their starts, without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 987 s, shuffle 6.28 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 0.97 GB, longest task 62 -> 56 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 5400 -> 4924 s, shuffle 38.63 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 6.88 GB, longest task 85 -> 93 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1285 -> 1138 s, shuffle 6.28 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 0.97 GB, longest task 60 -> 62 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -35,14 +35,21 @@ def access_messages(messages: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame
     return messages.where(F.col("topic") == topic).distinct()
 
 
-def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPIC) -> DataFrame:
+def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPIC, pause_ms: int | None = None) -> DataFrame:
     """Accepted records with only ``fields``, one per ``(partition, offset)``.
 
     Messages are decoded where they are read, so repeats are removed from a few narrow columns
     and no message text is shuffled.
+
+    With ``pause_ms`` these are ``timed_visits``, shuffled by visitor and slot. One sort by time then serves
+    both the removal of repeats and later steps that work slot by slot.
     """
-    decoded = decode(messages.where(F.col("topic") == topic)).where("accepted")
-    return decoded.select("partition", "offset", *fields).distinct()
+    decoded = decode(messages.where(F.col("topic") == topic)).where("accepted").select("partition", "offset", *fields)
+    if pause_ms is None:
+        return decoded.distinct()
+    timed = timed_visits(decoded, pause_ms).drop("ms").repartition("openid", "slot").withColumn("ms", integer_time())
+    same = Window.partitionBy("openid", "slot", "ms", "partition", "offset", *[f for f in fields if f != "openid"]).orderBy("ms")
+    return timed.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
 
 
 def _decoded_struct(obj: Column) -> Column:
@@ -144,18 +151,20 @@ def events_per_minute(recs: DataFrame) -> DataFrame:
 def timed_visits(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
     """The records of visitors with an integer time, which is ``ms``, and its ``slot`` of ``pause_ms``.
 
-    Events of a visitor in one slot always share a visit.
+    Events of a visitor in one slot always share a visit. Records that have both already stay as they are.
     """
+    if {"ms", "slot"} <= set(recs.columns):
+        return recs
     slot = F.expr(f"ms div {pause_ms}") - F.when(F.col("ms") % F.lit(pause_ms) < 0, 1).otherwise(0)
     return recs.withColumn("ms", integer_time()).where("openid IS NOT NULL AND ms IS NOT NULL").withColumn("slot", slot)
 
 
 def visit_starts(slots: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
-    """``(openid, slot, start_ms)``: the start of the visit that each slot belongs to, from its first and last event."""
+    """The slots with ``start_ms``, the start of the visit that each belongs to, from their first and last events."""
     in_time = Window.partitionBy("openid").orderBy("slot")
     pause = F.col("low").cast("decimal(20,0)") - F.lag("high").over(in_time).cast("decimal(20,0)")
     opened = slots.withColumn("opens", F.when(F.coalesce(pause > pause_ms, F.lit(True)), F.col("low")))
-    return opened.select("openid", "slot", F.last("opens", ignorenulls=True).over(in_time).alias("start_ms"))
+    return opened.withColumn("start_ms", F.last("opens", ignorenulls=True).over(in_time)).drop("opens")
 
 
 def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
@@ -168,7 +177,7 @@ def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
     visited = save(timed_visits(recs, pause_ms).groupBy("openid", "slot", "page").agg(
         F.min("ms").alias("low"), F.max("ms").alias("high"), F.count(F.lit(1)).alias("n")))
     slots = visited.groupBy("openid", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return (visited.join(visit_starts(slots, pause_ms), ["openid", "slot"]).groupBy("openid", "start_ms")
+    return (visited.join(visit_starts(slots, pause_ms).select("openid", "slot", "start_ms"), ["openid", "slot"]).groupBy("openid", "start_ms")
             .agg(F.max("high").alias("end_ms"), F.sum("n").alias("events"), F.countDistinct("page").alias("pages")))
 
 

@@ -15,19 +15,21 @@ def page_paths(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
 
     Records without a page are skipped. Moves within a slot of time are found slot by slot, and those
     between slots from each slot's first and last page, so a busy visitor's records never meet in one task.
+    One pass over the slots finds both: a slot's last record also carries what is known of the whole slot.
     """
-    timed = save(timed_visits(recs, pause_ms).select("openid", "slot", "ms", "partition", "offset", "page"))
     in_slot = Window.partitionBy("openid", "slot").orderBy("ms", "partition", "offset")
-    inside = (timed.where("page is not null").select("openid", F.col("page").alias("from_page"), F.lead("page").over(in_slot).alias("to_page"))
-              .where("to_page is not null"))
-
-    place, paged = F.struct("ms", "partition", "offset"), F.col("page").isNotNull()
-    slots = save(timed.groupBy("openid", "slot").agg(
-        F.min("ms").alias("low"), F.max("ms").alias("high"),
-        F.min_by("page", F.when(paged, place)).alias("first"), F.max_by("page", F.when(paged, place)).alias("last")))
-    of_visit = Window.partitionBy("openid", "start_ms").orderBy("slot")
-    chained = (slots.join(visit_starts(slots, pause_ms), ["openid", "slot"]).where("first is not null")
-               .select("openid", "first", "last", F.lag("last").over(of_visit).alias("earlier"), F.lead("slot").over(of_visit).isNull().alias("ends")))
+    so_far, before = (in_slot.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    steps = save(timed_visits(recs, pause_ms).select(
+        "openid", "slot", "page", F.last("page", ignorenulls=True).over(before).alias("from_page"),
+        F.first("ms").over(so_far).alias("low"), F.col("ms").alias("high"), F.first("page", ignorenulls=True).over(so_far).alias("first"),
+        F.lead("ms").over(in_slot).isNull().alias("closes")))
+    inside = steps.where("from_page is not null and page is not null").select("openid", "from_page", F.col("page").alias("to_page"))
+
+    slots = steps.where("closes").select("openid", "slot", "low", "high", "first", F.coalesce("page", "from_page").alias("last"))
+    in_time = Window.partitionBy("openid").orderBy("slot")
+    continues, goes_on = (F.coalesce(near("start_ms").over(in_time) == F.col("start_ms"), F.lit(False)) for near in (F.lag, F.lead))
+    chained = (visit_starts(slots, pause_ms).where("first is not null")
+               .select("openid", "first", "last", F.when(continues, F.lag("last").over(in_time)).alias("earlier"), (~goes_on).alias("ends")))
     between = chained.select("openid", F.col("earlier").alias("from_page"), F.col("first").alias("to_page"))
     ends = chained.where("ends").select("openid", F.col("last").alias("from_page"), F.lit(None).cast("string").alias("to_page"))
     per_visitor = inside.unionByName(between).unionByName(ends).groupBy("from_page", "to_page", "openid").agg(F.count(F.lit(1)).alias("n"))
@@ -49,7 +51,7 @@ def visitor_retention(recs: DataFrame) -> DataFrame:
 
 
 def access_page_paths_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_paths(distinct_records(message_log(spark, base), "openid", "page", "time"))
+    return page_paths(distinct_records(message_log(spark, base), "openid", "page", "time", pause_ms=SESSION_PAUSE_MS))
 
 
 def access_visitor_retention_job(spark: SparkSession, base: str) -> DataFrame:

access_sessions: shuffle each record once, and finish short visits without a join

Symptom: access_sessions shuffled about six times its input, mostly to bring every half hour's visit start back to its pages and to count the pages of visits that lie within one half hour anyway.
Evidence: on 0.07 GB it wrote and read 428 MB of shuffle data in 8 exchanges, though most visits there end within one half hour.
Fix: records are shuffled by visitor and half hour, where one sort finds repeated messages and each half hour's totals; only visits that span several half hours are joined with their pages again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1104 -> 994 s, shuffle 4.49 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.27 GB, longest task 57 -> 54 s, peak JVM execution memory of a task 336 -> 236 MB; at 6 GB of input CPU 4869 -> 4326 s, shuffle 27.25 -> 11.06 GB, spill 0.00 -> 0.00 GB, read 8.32 -> 8.74 GB, longest task 86 -> 82 s, peak JVM execution memory of a task 403 -> 236 MB; with hot keys, at 1 GB of input CPU 1121 -> 969 s, shuffle 4.49 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.27 GB, longest task 59 -> 56 s, peak JVM execution memory of a task 336 -> 236 MB.

@@ -35,20 +35,22 @@ def access_messages(messages: DataFrame, topic: str = ACCESS_TOPIC) -> DataFrame
     return messages.where(F.col("topic") == topic).distinct()
 
 
-def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPIC, pause_ms: int | None = None) -> DataFrame:
+def distinct_records(messages: DataFrame, *fields: str, topic: str = ACCESS_TOPIC, pause_ms: int | None = None,
+                     order: tuple[str, ...] = ("ms", "partition", "offset")) -> DataFrame:
     """Accepted records with only ``fields``, one per ``(partition, offset)``.
 
     Messages are decoded where they are read, so repeats are removed from a few narrow columns
     and no message text is shuffled.
 
-    With ``pause_ms`` these are ``timed_visits``, shuffled by visitor and slot. One sort by time then serves
-    both the removal of repeats and later steps that work slot by slot.
+    With ``pause_ms`` these are ``timed_visits``, shuffled by visitor and slot and there sorted by ``order``.
+    That serves both the removal of repeats and later steps that work slot by slot.
     """
     decoded = decode(messages.where(F.col("topic") == topic)).where("accepted").select("partition", "offset", *fields)
     if pause_ms is None:
         return decoded.distinct()
     timed = timed_visits(decoded, pause_ms).drop("ms").repartition("openid", "slot").withColumn("ms", integer_time())
-    same = Window.partitionBy("openid", "slot", "ms", "partition", "offset", *[f for f in fields if f != "openid"]).orderBy("ms")
+    first = ["openid", "slot", *order]
+    same = Window.partitionBy(*first, *[c for c in timed.columns if c not in first]).orderBy("ms")
     return timed.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
 
 
@@ -170,15 +172,28 @@ def visit_starts(slots: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFram
 def sessions(recs: DataFrame, pause_ms: int = SESSION_PAUSE_MS) -> DataFrame:
     """Visits: each visitor's events with no pause longer than ``pause_ms``.
 
-    Events are reduced to one row per visitor, slot and page before the slots are chained. However
-    busy a visitor is, its window holds one row per slot of time. Records without a visitor or an
-    integer time are left out.
+    Events are reduced to one row per visitor, slot and page before the slots are chained; a slot's last row
+    also carries what is known of the whole slot. However busy a visitor is, its window holds one row per slot of time.
+    A visit within one slot is then complete. Only longer ones need their slots' pages again, to count each once.
+    Records without a visitor or an integer time are left out.
     """
-    visited = save(timed_visits(recs, pause_ms).groupBy("openid", "slot", "page").agg(
-        F.min("ms").alias("low"), F.max("ms").alias("high"), F.count(F.lit(1)).alias("n")))
-    slots = visited.groupBy("openid", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return (visited.join(visit_starts(slots, pause_ms).select("openid", "slot", "start_ms"), ["openid", "slot"]).groupBy("openid", "start_ms")
-            .agg(F.max("high").alias("end_ms"), F.sum("n").alias("events"), F.countDistinct("page").alias("pages")))
+    in_slot = Window.partitionBy("openid", "slot").orderBy("page", "ms")
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = timed_visits(recs, pause_ms).withColumns({
+        "new": F.col("page").isNotNull() & ~F.col("page").eqNullSafe(F.lag("page").over(in_slot)), "closes": F.lead("ms").over(in_slot).isNull()})
+    visited = save(marked.select(
+        "openid", "slot", "page", "new", "closes", F.min("ms").over(so_far).alias("low"), F.max("ms").over(so_far).alias("high"),
+        F.count(F.lit(1)).over(so_far).alias("events"), F.count(F.when(F.col("new"), 1)).over(so_far).alias("pages")).where("new or closes").drop("new"))
+
+    in_time = Window.partitionBy("openid").orderBy("slot")
+    goes_on = F.coalesce(F.lead("start_ms").over(in_time) == F.col("start_ms"), F.lit(False))
+    slots = save(visit_starts(visited.where("closes").drop("page", "closes"), pause_ms)
+                 .withColumn("alone", (F.col("low") == F.col("start_ms")) & ~goes_on))
+    short = slots.where("alone").select("openid", "start_ms", F.col("high").alias("end_ms"), "events", "pages")
+    longer = (visited.join(slots.where("not alone").select("openid", "slot", "start_ms"), ["openid", "slot"]).groupBy("openid", "start_ms")
+              .agg(F.max("high").alias("end_ms"), F.sum(F.when(F.col("closes"), F.col("events"))).alias("events"),
+                   F.countDistinct("page").alias("pages")))
+    return short.unionByName(longer)
 
 
 def message_log(spark: SparkSession, base: str) -> DataFrame:
@@ -189,8 +204,8 @@ def _decoded(spark: SparkSession, base: str) -> DataFrame:
     return decode(access_messages(message_log(spark, base)))
 
 
-def _records(spark: SparkSession, base: str, *fields: str) -> DataFrame:
-    return distinct_records(message_log(spark, base), *fields)
+def _records(spark: SparkSession, base: str, *fields: str, **by_slot) -> DataFrame:
+    return distinct_records(message_log(spark, base), *fields, **by_slot)
 
 
 def access_reject_quarantine_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -226,7 +241,7 @@ def access_late_events_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def access_sessions_job(spark: SparkSession, base: str) -> DataFrame:
-    return sessions(_records(spark, base, "openid", "page", "time"))
+    return sessions(_records(spark, base, "openid", "page", "time", pause_ms=SESSION_PAUSE_MS, order=("page", "ms")))
 
 
 # Expected-result SQL (DuckDB dialect).

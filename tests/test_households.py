@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 
@@ -45,6 +46,22 @@ def test_sessions_end_only_after_a_longer_pause(spark):
                    ("v", low, low, 1, 1), ("v", high, high, 1, 1), ("w", 5, 5, 1, 0)}
 
 
+@pytest.mark.parametrize("ready", [{}, {"pause_ms": access.SESSION_PAUSE_MS, "order": ("page", "ms")}], ids=["plain", "by slot"])
+def test_sessions_count_a_page_once_however_long_they_are(spark, ready):
+    """Made-up visits: a repeated message, pages seen again in later half hours, records without page, visitor or integer time."""
+    seen = [("v", "a", "10"), ("v", "b", "20"), ("v", "b", "20"), ("v", "a", "30"), ("v", None, "1790000"), ("v", "a", "1900000"),
+            ("v", "c", "3650000"), ("v", "b", "3650000"), ("v", "a", "9000000"), ("w", "a", "7"), ("w", "a", "7"), ("w", None, "9"),
+            ("u", None, "5"), (None, "a", "5"), ("u", "a", "x"), ("u", "a", None), ("", "", "-5")]
+    log = [("access", 0, n, json.dumps({"openid": o, "page": p, "time": t})) for n, (o, p, t) in enumerate(seen)]
+    log[2] = log[1]
+    messages = spark.createDataFrame(log, "topic string, partition int, offset bigint, value string")
+    found = access.sessions(access.distinct_records(messages, "openid", "page", "time", **ready))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("", -5, -5, 1, 1), ("u", 5, 5, 1, 0), ("v", 10, 3650000, 7, 3), ("v", 9000000, 9000000, 1, 1), ("w", 7, 9, 3, 1)]
+    assert found.columns == ["openid", "start_ms", "end_ms", "events", "pages"]
+    assert access.sessions(access.distinct_records(messages.where("false"), "openid", "page", "time", **ready)).collect() == []
+
+
 def test_a_difference_between_report_and_export_is_counted(spark):
     built = spark.createDataFrame([("a", 1), ("a", 1), (None, 2)], "name string, id bigint")
     stored = spark.createDataFrame([("a", 1), ("a ", 1), (None, 2)], "name string, id int")
